@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesengine.operators import analytics
+from salesengine.operators import analytics, reports
 from salesengine.sources.tables import sales
 
 
@@ -45,3 +45,68 @@ def rep_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarterly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per quarter: revenue, sales, reps, mean sale, year to date and share of year."""
     return analytics.quarterly_summary(sales(spark, data_dir))
+
+
+def region_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Best and weakest region by revenue."""
+    return reports.region_extremes(analytics.region_sales(sales(spark, data_dir)))
+
+
+def leading_drug(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The regional number-one drug with the highest summed revenue."""
+    return reports.leading_drug(analytics.top_drugs_per_group(sales(spark, data_dir), "region", 3))
+
+
+def recent_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last 18 months of monthly growth."""
+    return reports.recent_months(analytics.monthly_growth(sales(spark, data_dir)), 18)
+
+
+def growth_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean growth and the best and worst month."""
+    return reports.growth_stats(analytics.monthly_growth(sales(spark, data_dir)))
+
+
+def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reps per performance status."""
+    return reports.status_distribution(analytics.rep_performance(sales(spark, data_dir)))
+
+
+def rep_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Highest and lowest attainment with its rep."""
+    return reports.rep_extremes(analytics.rep_performance(sales(spark, data_dir)))
+
+
+def yoy_from_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly revenue from the rounded quarters, with growth."""
+    return reports.yoy_from_quarters(analytics.quarterly_summary(sales(spark, data_dir)))
+
+
+def region_revenue_vs_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Region revenue in millions against the mean of the regions."""
+    return reports.region_revenue_vs_mean(sales(spark, data_dir))
+
+
+def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per month with labels for a trend chart."""
+    return reports.monthly_trend(sales(spark, data_dir))
+
+
+def top_drugs_overall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest-revenue drugs overall."""
+    return reports.top_drugs_overall(sales(spark, data_dir), 10)
+
+
+def class_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue share per drug class."""
+    return reports.class_share(sales(spark, data_dir))
+
+
+def rep_achievement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rep and region: attainment with a colour band."""
+    return reports.rep_achievement(sales(spark, data_dir))
+
+
+def yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly revenue with year-over-year growth."""
+    return reports.yoy_growth(sales(spark, data_dir))
