@@ -37,7 +37,7 @@ def is_padded(c) -> Column:
 
 def parse_iso_date(c) -> Column:
     t = trimmed(c)
-    return F.when(t.rlike(ISO_DAY), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(ISO_DAY), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def parse_int(c) -> Column:

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesengine.operators import analytics, reports
-from salesengine.sources.tables import sales
+from salesengine.operators import analytics, cleaning, profiling, reports
+from salesengine.sources.tables import feed, read_table, sales
 
 
 def region_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,3 +110,91 @@ def rep_achievement(spark: SparkSession, data_dir: str) -> DataFrame:
 def yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly revenue with year-over-year growth."""
     return reports.yoy_growth(sales(spark, data_dir))
+
+
+def profile_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns of the raw sale table with their types and the table size."""
+    return profiling.profile_schema(sales(spark, data_dir))
+
+
+def profile_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values per column of the raw sale table."""
+    return profiling.profile_missing(sales(spark, data_dir))
+
+
+def profile_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Surplus copies of sale rows and repeated sale ids."""
+    return profiling.profile_duplicates(sales(spark, data_dir))
+
+
+def profile_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles, fences and outlier counts of the measures."""
+    return profiling.profile_outliers(sales(spark, data_dir))
+
+
+def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary of the raw sale table."""
+    return profiling.dataset_summary(sales(spark, data_dir))
+
+
+def calendar_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose stored calendar parts disagree with the date."""
+    return profiling.calendar_consistency(sales(spark, data_dir))
+
+
+def dimension_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct values of each dimension column."""
+    return profiling.dimension_values(sales(spark, data_dir))
+
+
+def channel_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales and percent per channel."""
+    return profiling.channel_mix(sales(spark, data_dir))
+
+
+def feed_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, blanks, padding and unparsable values per column of the text export."""
+    return profiling.feed_quality_profile(feed(spark, data_dir))
+
+
+def master_data_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sale rows that disagree with the drug, territory and rep lookups."""
+    return profiling.master_data_conformance(
+        sales(spark, data_dir), read_table(spark, data_dir, "drug_catalog"),
+        read_table(spark, data_dir, "territories"), read_table(spark, data_dir, "rep_roster"))
+
+
+def impute_group_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing units from the class median, missing prices from the drug median."""
+    df = sales(spark, data_dir).select("sale_id", "loaded_at", "drug_name", "drug_class",
+                                       "units_sold", "unit_price")
+    return cleaning.impute_medians(df)
+
+
+def recompute_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rounded units and prices with revenue recomputed from them."""
+    df = sales(spark, data_dir).select("sale_id", "loaded_at", "units_sold", "unit_price")
+    return cleaning.recompute_revenue(df).select("sale_id", "loaded_at", "units_sold",
+                                                 "unit_price", "revenue")
+
+
+def winsorize_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and revenue capped at their 1.5 IQR fences."""
+    df = sales(spark, data_dir).select("sale_id", "loaded_at", "units_sold", "revenue")
+    return cleaning.winsorize_iqr(df, ["units_sold", "revenue"])
+
+
+def validate_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation totals of the clean fact table."""
+    return cleaning.validate_clean(cleaning.clean_sales(sales(spark, data_dir)))
+
+
+def validate_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean rows and revenue per year and per region."""
+    return cleaning.validate_breakdown(cleaning.clean_sales(sales(spark, data_dir)))
+
+
+def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before and after counts of the cleaning."""
+    raw = sales(spark, data_dir)
+    return cleaning.cleaning_audit(raw, cleaning.clean_sales(raw))
