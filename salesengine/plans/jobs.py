@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesengine.operators import analytics, cleaning, profiling, reports
+from salesengine.operators import analytics, augment, cleaning, profiling, reports
 from salesengine.sources.tables import feed, read_table, sales
 
 
@@ -198,3 +198,40 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before and after counts of the cleaning."""
     raw = sales(spark, data_dir)
     return cleaning.cleaning_audit(raw, cleaning.clean_sales(raw))
+
+
+def assign_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tier of each rep by position within the region."""
+    return augment.assign_tiers(read_table(spark, data_dir, "rep_roster"))
+
+
+def apply_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units scaled by season, region and year factors."""
+    return augment.apply_factors(
+        sales(spark, data_dir), read_table(spark, data_dir, "season_factors"),
+        read_table(spark, data_dir, "territories"), read_table(spark, data_dir, "year_factors"))
+
+
+def derive_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Targets recomputed from revenue, roster tier and seeded noise."""
+    return augment.derive_targets(sales(spark, data_dir), read_table(spark, data_dir, "rep_roster"), 42)
+
+
+def add_noise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue times a seeded uniform multiplier in [0.92, 1.08)."""
+    return augment.add_noise(sales(spark, data_dir), "revenue", 0.92, 1.08, 42)
+
+
+def assign_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A channel drawn per sale: Hospital 40%, Pharmacy 60%."""
+    return augment.assign_category(sales(spark, data_dir), ["Hospital", "Pharmacy"], [0.4, 0.6], 42)
+
+
+def inject_faults_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sale rows with faults added at fixed rates."""
+    return augment.inject_faults_rates(sales(spark, data_dir), 99)
+
+
+def inject_faults_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sale rows with exact numbers of faults added."""
+    return augment.inject_faults_counts(sales(spark, data_dir), 99)
