@@ -8,8 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesengine.operators import analytics, augment, cleaning, profiling, reports
-from salesengine.sources.tables import feed, read_table, sales
+from salesengine.operators import analytics, approx, augment, cleaning, profiling, reports
+from salesengine.plans import pipelines
+from salesengine.session import run_dir
+from salesengine.sources import io
+from salesengine.sources.tables import feed, read_table, sales, table_path
 
 
 def region_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -235,3 +238,45 @@ def inject_faults_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def inject_faults_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sale rows with exact numbers of faults added."""
     return augment.inject_faults_counts(sales(spark, data_dir), 99)
+
+
+def approx_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles and fences of the measures with exact outlier counts."""
+    return approx.approx_outlier_fences(sales(spark, data_dir))
+
+
+def approx_median_price_by_drug(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median unit price per drug."""
+    return approx.approx_median_by_group(sales(spark, data_dir), "unit_price", "drug_name")
+
+
+def approx_active_reps_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch estimate of distinct active reps per quarter."""
+    return approx.approx_distinct_by_group(sales(spark, data_dir), "rep_name", ["year", "quarter"])
+
+
+def row_count_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the raw sale table per year."""
+    return io.row_count_by_year(sales(spark, data_dir))
+
+
+def clean_store_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the stored sale rows into a new clean table under the work folder."""
+    return pipelines.clean_store_table(spark, sales(spark, data_dir),
+                                       run_dir(spark, "clean_store_table"))
+
+
+def clean_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the text export into a new clean table under the work folder."""
+    return pipelines.clean_feed(spark, table_path(data_dir, "rx_feed"), run_dir(spark, "clean_feed"))
+
+
+def load_feed_to_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the text export into a new typed raw table under the work folder."""
+    return pipelines.load_feed_to_raw_table(spark, table_path(data_dir, "rx_feed"),
+                                            run_dir(spark, "load_feed_to_raw_table"))
+
+
+def layout_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw sale table rewritten by year under the work folder, read back."""
+    return pipelines.layout_by_year(spark, sales(spark, data_dir), run_dir(spark, "layout_by_year"))
