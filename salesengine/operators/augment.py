@@ -18,6 +18,7 @@ from salesengine.functions.hashing import (
 )
 from salesengine.functions.rounding import round_half_even
 from salesengine.operators.quantiles import null_safe_join
+from salesengine.session import work_dir
 
 FIRST_TIER, LAST_TIER, MIDDLE_TIER = 1.5, 0.7, 1.0
 
@@ -161,29 +162,52 @@ def inject_faults_counts(sales: DataFrame, seed: int = 99, null_units: int = 20,
                          outlier_range: tuple[int, int] = (6000, 9000)) -> DataFrame:
     """Exact numbers of faults on disjoint rows; revenue is left stale.
 
-    Rows are ordered by a seeded hash of sale_id, then sale_id and loaded_at;
-    the first rows lose units, the next lose prices, the next get outlier
-    units and the next are appended once more. Only the faulted rows are
-    taken out (a top-k, at most the sum of the counts per task) and marked by
-    a row identity; the input must be a deterministic read such as a table
-    scan, so that the identity is the same in both uses.
+    Rows are ordered by a seeded hash of sale_id, then sale_id and loaded_at
+    (then the remaining columns, so only identical rows tie); the first rows
+    lose units, the next lose prices, the next get outlier units and the next
+    are appended once more.
+
+    The chosen rows are a top-k of at most the sum of the counts. Identical
+    copies cannot be told apart by content, so the rows equal to a chosen row
+    are checkpointed with a row number, and the copies to fault are the lowest
+    numbers of each such row, found with a per-group limit that never holds a
+    whole group of copies in one task. Every other row passes through by an
+    anti-join against the chosen rows.
     """
     total = null_units + null_prices + outliers + duplicates
-    keyed = sales.withColumn("_row", F.monotonically_increasing_id()).withColumn(
-        "_h", uniform_draw("sale_id", seed, "order"))
-    order = [F.col("_h"), F.col("sale_id"), F.col("loaded_at"), F.col("_row")]
-    chosen = (keyed.select("_row", "_h", "sale_id", "loaded_at").orderBy(*order).limit(total)
-              .withColumn("_pos", F.row_number().over(Window.orderBy(*order)))
-              .select("_row", "_pos"))
-    marked = keyed.join(F.broadcast(chosen), "_row", "left")
+    columns = sales.columns
+    keyed = sales.withColumn("_h", uniform_draw("sale_id", seed, "order"))
+    rest_cols = [c for c in columns if c not in ("sale_id", "loaded_at")]
+    order = ([F.col("_h"), F.asc_nulls_first("sale_id"), F.asc_nulls_first("loaded_at")]
+             + [F.asc_nulls_first(c) for c in rest_cols])
+    chosen = (keyed.orderBy(*order).limit(total)
+              .withColumn("_pos", F.row_number().over(Window.orderBy(*order))))
+    positions = (chosen.groupBy(*columns)
+                 .agg(F.sort_array(F.collect_list("_pos")).alias("_positions")))
+
+    work_dir(sales.sparkSession)
+    candidates = (null_safe_join(keyed, F.broadcast(positions), columns)
+                  .withColumn("_row", F.monotonically_increasing_id())
+                  .checkpoint(eager=True))
+    copy_order = Window.partitionBy(*columns).orderBy("_row")
+    numbered = (candidates.withColumn("_copy", F.row_number().over(copy_order))
+                .where(F.col("_copy") <= total)
+                .where(F.col("_copy") <= F.size("_positions")))
+    marked = numbered.select(*columns, F.element_at("_positions", F.col("_copy")).alias("_pos"), "_row")
+    unmarked = (candidates.join(F.broadcast(marked.select("_row")), "_row", "left_anti")
+                .select(*columns, F.lit(None).cast("int").alias("_pos")))
+    untouched = (null_safe_join(keyed, F.broadcast(positions.select(*columns)), columns, "left_anti")
+                 .select(*columns, F.lit(None).cast("int").alias("_pos")))
+    placed = untouched.unionByName(unmarked).unionByName(marked.drop("_row"))
+
     pos = F.col("_pos")
     b1, b2, b3 = null_units, null_units + null_prices, null_units + null_prices + outliers
     outlier = whole_between("sale_id", seed, outlier_range[0], outlier_range[1], "outlier")
-    faulted = marked.withColumns({
+    faulted = placed.withColumns({
         "units_sold": F.when(pos <= b1, F.lit(None).cast("double"))
         .when((pos > b2) & (pos <= b3), outlier).otherwise(F.col("units_sold")),
         "unit_price": F.when((pos > b1) & (pos <= b2), F.lit(None).cast("double"))
         .otherwise(F.col("unit_price")),
     })
     copies = faulted.where(pos > b3)
-    return faulted.unionByName(copies).select(*RAW_ORDER)
+    return faulted.unionByName(copies).select(*columns)
