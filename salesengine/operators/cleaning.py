@@ -30,6 +30,7 @@ from salesengine.operators.quantiles import (
     exact_quantiles, fences_row, iqr_fences, null_safe_join,
 )
 from salesengine.schema import BUSINESS_COLUMNS, MEASURE_COLUMNS
+from salesengine.session import materialize
 
 TEXT_COLUMNS = ["sale_id", "quarter", "drug_name", "drug_class", "region", "channel",
                 "rep_name", "manager"]
@@ -127,9 +128,10 @@ def clean_sales(raw: DataFrame) -> DataFrame:
     """The clean fact table from typed raw sale rows (the sequence in the module doc).
 
     Copies are dropped on the typed values; nulls compare equal and text is
-    compared as stored.
+    compared as stored. The distinct rows feed the medians, the join back and
+    the fences, so they are stored in the checkpoint folder once.
     """
-    return clean_distinct(raw.select(*BUSINESS_COLUMNS).dropDuplicates())
+    return clean_distinct(materialize(raw.select(*BUSINESS_COLUMNS).dropDuplicates()))
 
 
 def clean_feed_rows(feed: DataFrame) -> DataFrame:
@@ -140,7 +142,7 @@ def clean_feed_rows(feed: DataFrame) -> DataFrame:
     """
     distinct = feed.select(*BUSINESS_COLUMNS).dropDuplicates()
     accepted, _ = split_feed(distinct)
-    return clean_distinct(accepted)
+    return clean_distinct(materialize(accepted))
 
 
 def validate_clean(clean: DataFrame) -> DataFrame:

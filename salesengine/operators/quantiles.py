@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from salesengine.session import materialize
+
 BUCKETS = 1024
 
 
@@ -48,12 +50,13 @@ def _clean_value(c: Column) -> Column:
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
                     by: Sequence[str] = (), names: Sequence[str] | None = None,
-                    buckets: int = BUCKETS) -> DataFrame:
+                    buckets: int = BUCKETS, stored: bool = True) -> DataFrame:
     """One row per group of ``by`` with one column per probability.
 
-    Nulls and NaN are skipped; a group without values gets null quantiles and
-    ``n`` = 0 only if it has a row, otherwise it is absent. Also returns ``n``,
-    the number of values of the group.
+    Nulls and NaN are skipped; groups without any value are absent. Also
+    returns ``n``, the number of values of the group. The result has one row
+    per group; with ``stored`` it is computed now and kept in the checkpoint
+    folder, so plans that use it several times stay small.
     """
     by = list(by)
     names = list(names) if names else [f"q{i}" for i in range(len(probs))]
@@ -99,7 +102,8 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
         q = F.when(upper_rank == lower_rank, lo).otherwise(
             (upper_rank - h) * lo + (h - lower_rank) * hi)
         outs.append(q.alias(name))
-    return picked.select(*by, "n", *outs)
+    result = picked.select(*by, "n", *outs)
+    return materialize(result) if stored else result
 
 
 def long_values(df: DataFrame, columns: Sequence[str], name: str = "column_name",
