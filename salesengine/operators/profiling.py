@@ -100,22 +100,29 @@ def profile_outliers(df: DataFrame, columns: Sequence[str] = OUTLIER_COLUMNS,
 
 
 def dataset_summary(df: DataFrame) -> DataFrame:
-    """Rows, date range, distinct dimensions, missing measures and priced revenue."""
+    """Rows, date range, distinct dimensions, missing measures and priced revenue.
+
+    The distinct counts run as their own aggregate: mixed with the plain
+    aggregates and the class list they would force a sort-based plan over an
+    expanded copy of every row. Both aggregates return one row.
+    """
     priced = F.col("units_sold").isNotNull() & F.col("unit_price").isNotNull()
-    summary = df.agg(
+    plain = df.agg(
         F.count(F.lit(1)).alias("total_rows"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
-        F.countDistinct("drug_name").alias("drugs"),
-        F.countDistinct("region").alias("regions"),
-        F.countDistinct("rep_name").alias("reps"),
         F.sort_array(F.collect_set("drug_class")).alias("drug_classes"),
         F.count_if(F.col("units_sold").isNull()).alias("null_units"),
         F.count_if(F.col("unit_price").isNull()).alias("null_prices"),
         money_sum(F.when(priced, F.col("revenue"))).alias("_revenue"),
         F.count(F.when(priced, F.col("revenue"))).alias("_priced"),
     )
-    return summary.select(
+    distinct = df.agg(
+        F.countDistinct("drug_name").alias("drugs"),
+        F.countDistinct("region").alias("regions"),
+        F.countDistinct("rep_name").alias("reps"),
+    )
+    return plain.crossJoin(F.broadcast(distinct)).select(
         "total_rows", "first_date", "last_date", "drugs", "regions", "reps", "drug_classes",
         "null_units", "null_prices",
         as_double("_revenue").alias("total_revenue"),
@@ -231,4 +238,81 @@ __all__ = [
     "profile_schema", "profile_missing", "profile_duplicates", "profile_outliers",
     "dataset_summary", "calendar_consistency", "dimension_values", "channel_mix",
     "feed_quality_profile", "master_data_conformance", "count_outside", "null_safe_join",
+    "price_range_conformance", "late_load_profile", "replayed_sales",
 ]
+
+
+def price_range_conformance(df: DataFrame, drugs: DataFrame) -> DataFrame:
+    """Per catalogue drug: priced rows and rows priced below or above its list range.
+
+    The catalogue has one row per drug and a fixed size, so it is broadcast.
+    Drugs missing from the catalogue are reported by the master-data check.
+    """
+    catalog = F.broadcast(drugs.select("drug_name", "price_min", "price_max"))
+    price = F.col("unit_price")
+    priced = df.where(price.isNotNull() & ~F.isnan(price)).select("drug_name", "unit_price")
+    per_drug = priced.groupBy("drug_name").agg(
+        F.count(F.lit(1)).alias("priced_rows"),
+        F.min("unit_price").alias("min_price"),
+        F.max("unit_price").alias("max_price"),
+    )
+    joined = priced.join(catalog, "drug_name")
+    outside = joined.groupBy("drug_name").agg(
+        F.count_if(F.col("unit_price") < F.col("price_min")).alias("below_range"),
+        F.count_if(F.col("unit_price") > F.col("price_max")).alias("above_range"),
+    )
+    return (per_drug.join(outside, "drug_name").join(catalog, "drug_name")
+            .select("drug_name", "priced_rows", "below_range", "above_range",
+                    "min_price", "max_price", "price_min", "price_max")
+            .orderBy("drug_name"))
+
+
+DELAY_BANDS = ["before_sale", "same_day", "1_to_29_days", "30_to_400_days", "over_400_days"]
+
+
+def late_load_profile(df: DataFrame) -> DataFrame:
+    """Rows per delay band between the sale day and the load day (UTC), with percent.
+
+    Bands: loaded before the sale day, the same day, 1 to 29 days later, 30 to
+    400 days later and more than 400 days later. Every band is listed.
+    """
+    delay = F.datediff(F.to_date("loaded_at"), F.col("date"))
+    band = (F.when(delay < 0, "before_sale").when(delay == 0, "same_day")
+            .when(delay < 30, "1_to_29_days").when(delay <= 400, "30_to_400_days")
+            .when(delay > 400, "over_400_days"))
+    counts = df.agg(
+        F.count(F.lit(1)).alias("_all"),
+        *[F.count_if(band == F.lit(b)).alias(f"_b{i}") for i, b in enumerate(DELAY_BANDS)],
+        *[F.max(F.when(band == F.lit(b), delay)).alias(f"_m{i}") for i, b in enumerate(DELAY_BANDS)],
+    )
+    rows = [F.struct(F.lit(i + 1).alias("_pos"), F.lit(b).alias("band"), F.col(f"_b{i}").alias("rows"),
+                     F.col(f"_m{i}").alias("max_delay_days")) for i, b in enumerate(DELAY_BANDS)]
+    return (counts.select("_all", F.inline(F.array(*rows)))
+            .select("band", "rows",
+                    ((F.col("rows") * 100).cast("double") / F.col("_all").cast("double")).alias("pct"),
+                    "max_delay_days", "_pos")
+            .orderBy("_pos").drop("_pos"))
+
+
+def replayed_sales(df: DataFrame, columns: Sequence[str] = BUSINESS_COLUMNS) -> DataFrame:
+    """Sales whose identical business columns were loaded in more than one batch.
+
+    A replay repeats a sale in a later load; exact copies inside one batch are
+    not replays. Distinct batches are counted in two aggregation steps, so a
+    sale loaded very many times is spread over tasks.
+    """
+    per_batch = df.groupBy(*columns, "batch_id").agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("loaded_at").alias("_first"),
+        F.max("loaded_at").alias("_last"))
+    per_sale = per_batch.groupBy(*columns).agg(
+        F.count(F.lit(1)).alias("batches"),
+        F.sum("_rows").alias("rows"),
+        F.min("batch_id").alias("first_batch"),
+        F.max("batch_id").alias("last_batch"),
+        F.min("_first").alias("first_loaded_at"),
+        F.max("_last").alias("last_loaded_at"),
+    )
+    return (per_sale.where(F.col("batches") > 1)
+            .select("sale_id", "batches", "rows", "first_batch", "last_batch",
+                    "first_loaded_at", "last_loaded_at")
+            .orderBy(F.asc_nulls_first("sale_id"), "first_batch"))

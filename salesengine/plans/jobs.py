@@ -280,3 +280,19 @@ def load_feed_to_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def layout_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw sale table rewritten by year under the work folder, read back."""
     return pipelines.layout_by_year(spark, sales(spark, data_dir), run_dir(spark, "layout_by_year"))
+
+
+def price_range_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows priced outside each drug's catalogue price range."""
+    return profiling.price_range_conformance(sales(spark, data_dir),
+                                             read_table(spark, data_dir, "drug_catalog"))
+
+
+def late_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per band of delay between sale and load."""
+    return profiling.late_load_profile(sales(spark, data_dir))
+
+
+def replayed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales loaded again in a later batch with identical business columns."""
+    return profiling.replayed_sales(sales(spark, data_dir))
