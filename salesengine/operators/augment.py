@@ -17,7 +17,7 @@ from salesengine.functions.hashing import (
     normal_draw, uniform_between, uniform_draw, whole_between,
 )
 from salesengine.functions.rounding import round_half_even
-from salesengine.operators.quantiles import null_safe_join
+from salesengine.operators.joins import lookup_join, null_safe_join
 from salesengine.session import work_dir
 
 FIRST_TIER, LAST_TIER, MIDDLE_TIER = 1.5, 0.7, 1.0
@@ -57,11 +57,11 @@ def derive_targets(sales: DataFrame, roster: DataFrame, seed: int = 42,
     """New target = revenue x tier multiplier x seeded noise in [low, high), half to even.
 
     The rep names of the roster are reduced to one row each before the join;
-    a name not on the roster has tier 1.0. Adaptive execution broadcasts the
-    name table when it is small and splits skewed reps otherwise.
+    a name not on the roster has tier 1.0. The name table is broadcast when its
+    counted size allows, otherwise the join shuffles and skewed reps are split.
     """
     names = tier_by_name(roster)
-    joined = sales.join(names, "rep_name", "left")
+    joined = lookup_join(sales, names, ["rep_name"], "left")
     tier = F.coalesce(F.col("tier"), F.lit(MIDDLE_TIER))
     noise = uniform_between("sale_id", seed, low, high, "target")
     return joined.select(
@@ -186,7 +186,7 @@ def inject_faults_counts(sales: DataFrame, seed: int = 99, null_units: int = 20,
                  .agg(F.sort_array(F.collect_list("_pos")).alias("_positions")))
 
     work_dir(sales.sparkSession)
-    candidates = (null_safe_join(keyed, F.broadcast(positions), columns)
+    candidates = (null_safe_join(keyed, positions, columns, broadcast=True)
                   .withColumn("_row", F.monotonically_increasing_id())
                   .checkpoint(eager=True))
     copy_order = Window.partitionBy(*columns).orderBy("_row")
@@ -196,7 +196,7 @@ def inject_faults_counts(sales: DataFrame, seed: int = 99, null_units: int = 20,
     marked = numbered.select(*columns, F.element_at("_positions", F.col("_copy")).alias("_pos"), "_row")
     unmarked = (candidates.join(F.broadcast(marked.select("_row")), "_row", "left_anti")
                 .select(*columns, F.lit(None).cast("int").alias("_pos")))
-    untouched = (null_safe_join(keyed, F.broadcast(positions.select(*columns)), columns, "left_anti")
+    untouched = (null_safe_join(keyed, positions.select(*columns), columns, "left_anti", broadcast=True)
                  .select(*columns, F.lit(None).cast("int").alias("_pos")))
     placed = untouched.unionByName(unmarked).unionByName(marked.drop("_row"))
 

@@ -26,9 +26,8 @@ from salesengine.functions import parsing
 from salesengine.functions.money import as_double, money_sum
 from salesengine.functions.rounding import round_half_even
 from salesengine.operators.profiling import count_outside
-from salesengine.operators.quantiles import (
-    exact_quantiles, fences_row, iqr_fences, null_safe_join,
-)
+from salesengine.operators.joins import lookup_join
+from salesengine.operators.quantiles import exact_quantiles, fences_row, iqr_fences
 from salesengine.schema import BUSINESS_COLUMNS, MEASURE_COLUMNS
 from salesengine.session import materialize
 
@@ -69,7 +68,7 @@ def impute_group_median(df: DataFrame, column: str, by: str) -> DataFrame:
     A null key is a group of its own; a group without values leaves nulls.
     """
     medians = exact_quantiles(df, column, [0.5], by=[by], names=["_median"]).drop("n")
-    joined = null_safe_join(df, medians, [by], "left")
+    joined = lookup_join(df, medians, [by], "left", stored=True)
     return joined.withColumn(column, F.coalesce(F.col(column), F.col("_median"))).drop("_median")
 
 
@@ -77,8 +76,8 @@ def impute_medians(df: DataFrame) -> DataFrame:
     """Units from the drug class median, prices from the drug median."""
     units = exact_quantiles(df, "units_sold", [0.5], by=["drug_class"], names=["_mu"]).drop("n")
     prices = exact_quantiles(df, "unit_price", [0.5], by=["drug_name"], names=["_mp"]).drop("n")
-    out = null_safe_join(null_safe_join(df, units, ["drug_class"], "left"),
-                         prices, ["drug_name"], "left")
+    out = lookup_join(lookup_join(df, units, ["drug_class"], "left", stored=True),
+                      prices, ["drug_name"], "left", stored=True)
     return (out.withColumn("units_sold", F.coalesce("units_sold", "_mu"))
             .withColumn("unit_price", F.coalesce("unit_price", "_mp"))
             .drop("_mu", "_mp"))
@@ -129,9 +128,9 @@ def clean_sales(raw: DataFrame) -> DataFrame:
 
     Copies are dropped on the typed values; nulls compare equal and text is
     compared as stored. The distinct rows feed the medians, the join back and
-    the fences, so they are stored in the checkpoint folder once.
+    the fences, so they are written to the shared work folder once.
     """
-    return clean_distinct(materialize(raw.select(*BUSINESS_COLUMNS).dropDuplicates()))
+    return clean_distinct(materialize(raw.select(*BUSINESS_COLUMNS).dropDuplicates(), "distinct_sales"))
 
 
 def clean_feed_rows(feed: DataFrame) -> DataFrame:
@@ -142,7 +141,7 @@ def clean_feed_rows(feed: DataFrame) -> DataFrame:
     """
     distinct = feed.select(*BUSINESS_COLUMNS).dropDuplicates()
     accepted, _ = split_feed(distinct)
-    return clean_distinct(materialize(accepted))
+    return clean_distinct(materialize(accepted, "distinct_feed"))
 
 
 def validate_clean(clean: DataFrame) -> DataFrame:

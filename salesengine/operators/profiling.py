@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from salesengine.functions import parsing
 from salesengine.functions.calendar import quarter_label
 from salesengine.functions.money import as_double, divide_rounded, money_sum
-from salesengine.operators.quantiles import iqr_fences, long_values, null_safe_join
+from salesengine.operators.quantiles import iqr_fences, long_values
 from salesengine.schema import BUSINESS_COLUMNS, DIMENSION_COLUMNS, MEASURE_COLUMNS
 
 OUTLIER_COLUMNS = ["units_sold", "unit_price", "revenue"]
@@ -237,7 +237,7 @@ def master_data_conformance(df: DataFrame, drugs: DataFrame, territories: DataFr
 __all__ = [
     "profile_schema", "profile_missing", "profile_duplicates", "profile_outliers",
     "dataset_summary", "calendar_consistency", "dimension_values", "channel_mix",
-    "feed_quality_profile", "master_data_conformance", "count_outside", "null_safe_join",
+    "feed_quality_profile", "master_data_conformance", "count_outside",
     "price_range_conformance", "late_load_profile", "replayed_sales",
 ]
 

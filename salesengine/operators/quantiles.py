@@ -19,31 +19,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesengine.session import materialize
+from salesengine.operators.joins import null_safe_join
+from salesengine.session import store_small
 
 BUCKETS = 1024
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
-                   how: str = "inner") -> DataFrame:
-    """Join on keys where a null key matches a null key.
-
-    With no keys the right side must be a single row; it is broadcast, which is
-    safe because its size is one row.
-    """
-    keys = list(keys)
-    if not keys:
-        return left.crossJoin(F.broadcast(right))
-    renamed = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys],
-                           *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        term = left[k].eqNullSafe(renamed[f"__r_{k}"])
-        cond = term if cond is None else cond & term
-    joined = left.join(renamed, cond, how)
-    return joined.drop(*[f"__r_{k}" for k in keys])
-
-
 def _clean_value(c: Column) -> Column:
     return F.when(~F.isnan(c), c)
 
@@ -54,9 +35,9 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     """One row per group of ``by`` with one column per probability.
 
     Nulls and NaN are skipped; groups without any value are absent. Also
-    returns ``n``, the number of values of the group. The result has one row
-    per group; with ``stored`` it is computed now and kept in the checkpoint
-    folder, so plans that use it several times stay small.
+    returns ``n``, the number of values of the group. With ``stored`` the
+    result (one row per group) is computed now and kept as a checkpoint, so
+    plans that use it several times stay small.
     """
     by = list(by)
     names = list(names) if names else [f"q{i}" for i in range(len(probs))]
@@ -103,7 +84,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
             (upper_rank - h) * lo + (h - lower_rank) * hi)
         outs.append(q.alias(name))
     result = picked.select(*by, "n", *outs)
-    return materialize(result) if stored else result
+    return store_small(result) if stored else result
 
 
 def long_values(df: DataFrame, columns: Sequence[str], name: str = "column_name",

@@ -54,12 +54,30 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder now and continue from the copy.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared work folder and continue from it.
 
     Used where a result feeds several later steps: the plan downstream starts
-    from stored files instead of repeating the lineage, and a lost executor
-    costs a re-read rather than a recomputation.
+    from stored files instead of repeating the lineage, the stored table has
+    size statistics for join planning, and a lost executor costs a re-read
+    rather than a recomputation. The input is computed once.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def store_small(df: DataFrame) -> DataFrame:
+    """Keep a small result (quantiles, medians per group) as a checkpoint.
+
+    The result is computed once (kept in memory while the checkpoint is
+    written to the shared folder), and plans that use it start from the
+    checkpoint instead of repeating the work that produced it.
     """
     work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
