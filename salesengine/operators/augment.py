@@ -103,6 +103,37 @@ def assign_category(sales: DataFrame, choices: Sequence[str], weights: Sequence[
     return sales.select("sale_id", "loaded_at", pick.alias(out))
 
 
+def assign_within(df: DataFrame, parent: str, choices: DataFrame, seed: int = 42,
+                  key: str = "sale_id", out: str = "assigned") -> DataFrame:
+    """Pick a choice per row among the choices of its parent group, by weight.
+
+    ``choices`` has columns (parent, choice, weight). Each parent's choices are
+    ordered by name and turned into cumulative bounds, gathered into one short
+    array per parent (its size is the number of choices of that parent), and
+    joined to the rows; the seeded draw of the row key picks the first bound
+    above it. Rows whose parent has no choices get null.
+    """
+    order = Window.partitionBy(parent).orderBy("choice").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    total = F.sum("weight").over(Window.partitionBy(parent))
+    bounds = choices.select(parent, "choice", (F.sum("weight").over(order) / total).alias("bound"))
+    per_parent = bounds.groupBy(parent).agg(
+        F.sort_array(F.collect_list(F.struct("bound", "choice"))).alias("_bounds"))
+    joined = lookup_join(df, per_parent, [parent], "left")
+    u = uniform_draw(key, seed, "within")
+    picked = F.filter(F.col("_bounds"), lambda b: b["bound"] > u)
+    chosen = F.coalesce(F.element_at(picked, 1)["choice"],
+                        F.element_at(F.col("_bounds"), -1)["choice"])
+    return joined.withColumn(out, chosen).drop("_bounds")
+
+
+def shift_dates(df: DataFrame, column: str = "date", low_days: int = 0, high_days: int = 30,
+                seed: int = 42, key: str = "sale_id", out: str | None = None) -> DataFrame:
+    """Move each date by a seeded whole number of days in [low_days, high_days)."""
+    offset = whole_between(key, seed, low_days, high_days, "days").cast("int")
+    return df.withColumn(out or column, F.date_add(F.col(column), offset))
+
+
 def apply_factors(sales: DataFrame, seasons: DataFrame, regions: DataFrame, years: DataFrame,
                   column: str = "units_sold", minimum: float = 5,
                   out: str = "adjusted_units") -> DataFrame:
