@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesengine.functions.money import as_double, mean_rounded, money_sum, ratio_rounded
+from salesengine.operators.joins import null_safe_join
 
 MET_FROM = 100.0
 NEAR_FROM = 85.0
@@ -147,12 +148,18 @@ def quarterly_summary(df: DataFrame) -> DataFrame:
     Year to date sums the rounded quarters in quarter text order and restarts
     each year; the share divides by the year's sum of rounded quarters.
     """
-    grouped = df.groupBy("year", "quarter").agg(
+    keys = ["year", "quarter"]
+    sums = df.groupBy(*keys).agg(
         money_sum("revenue").alias("_revenue"),
         F.count("sale_id").alias("transactions"),
-        F.countDistinct("rep_name").alias("active_reps"),
         F.count("revenue").alias("_priced"),
     )
+    # Distinct reps in two aggregation steps of their own: mixed into the sums
+    # above they would make Spark copy every row once per distinct aggregate.
+    reps = (df.where(F.col("rep_name").isNotNull()).select(*keys, "rep_name").distinct()
+            .groupBy(*keys).agg(F.count(F.lit(1)).alias("active_reps")))
+    grouped = (null_safe_join(sums, reps, keys, "left")
+               .withColumn("active_reps", F.coalesce("active_reps", F.lit(0)).cast("long")))
     by_year = Window.partitionBy("year")
     to_date = by_year.orderBy("quarter").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
