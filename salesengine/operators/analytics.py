@@ -176,3 +176,31 @@ def quarterly_summary(df: DataFrame) -> DataFrame:
         )
         .orderBy("year", "quarter")
     )
+
+
+def rep_monthly_attainment(df: DataFrame) -> DataFrame:
+    """Per (rep, region, year, month): actual, target, attainment and year to date.
+
+    Attainment is actual x 100 / target to 1 place, half away from zero, from
+    the exact sums; the year-to-date figures restart every year. The window
+    runs over at most twelve monthly rows per rep and year.
+    """
+    keys = ["rep_name", "region", "year", "month"]
+    monthly = df.groupBy(*keys).agg(
+        money_sum("revenue").alias("_actual"),
+        money_sum("target_revenue").alias("_target"),
+    )
+    to_date = (Window.partitionBy("rep_name", "region", "year").orderBy("month")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    with_ytd = monthly.select(*keys, "_actual", "_target",
+                              F.sum("_actual").over(to_date).alias("_ytd_actual"),
+                              F.sum("_target").over(to_date).alias("_ytd_target"))
+    return (with_ytd.select(
+        *keys,
+        as_double("_actual").alias("actual_revenue"),
+        as_double("_target").alias("target_revenue"),
+        ratio_rounded("_actual", "_target", 100, 1).alias("achievement_pct"),
+        as_double("_ytd_actual").alias("ytd_actual_revenue"),
+        as_double("_ytd_target").alias("ytd_target_revenue"),
+        ratio_rounded("_ytd_actual", "_ytd_target", 100, 1).alias("ytd_achievement_pct"))
+        .orderBy(*[F.asc_nulls_first(k) for k in keys]))

@@ -7,6 +7,7 @@ operators, so the whole plan reaches Catalyst at once.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesengine.operators import analytics, approx, augment, cleaning, profiling, reports
 from salesengine.plans import pipelines
@@ -296,3 +297,16 @@ def late_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def replayed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales loaded again in a later batch with identical business columns."""
     return profiling.replayed_sales(sales(spark, data_dir))
+
+
+def rep_monthly_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attainment per rep and month with year-to-date attainment."""
+    return analytics.rep_monthly_attainment(sales(spark, data_dir))
+
+
+def assign_rep_within_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A seeded draw of a roster rep within each sale's region, equal weights."""
+    roster = read_table(spark, data_dir, "rep_roster")
+    choices = roster.select("region", F.col("rep_id").alias("choice"), F.lit(1.0).alias("weight"))
+    rows = sales(spark, data_dir).select("sale_id", "loaded_at", "region")
+    return augment.assign_within(rows, "region", choices, 42, out="assigned_rep_id")
