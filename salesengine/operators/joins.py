@@ -18,7 +18,7 @@ from salesengine.session import store_small
 
 
 # Lookups up to this many rows are sent whole to every task.
-BROADCAST_ROWS = 2_000_000
+BROADCAST_ROWS = 1_000_000
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
