@@ -4,16 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesengine.operators.cleaning import split_feed, type_feed
 from salesengine.schema import FEED_SCHEMA
+from salesengine.sources.io import csv_scan
 
 
 def read_feed(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read landed export files with the declared all-text schema."""
+    """Read landed export files with the declared all-text schema (Parquet or CSV)."""
     if fmt == "csv":
-        from salesengine.sources.io import csv_scan
         return csv_scan(spark, path, FEED_SCHEMA)
     return spark.read.schema(FEED_SCHEMA).format(fmt).load(path)
-
-
-__all__ = ["read_feed", "split_feed", "type_feed"]
