@@ -72,15 +72,26 @@ def impute_group_median(df: DataFrame, column: str, by: str) -> DataFrame:
     return joined.withColumn(column, F.coalesce(F.col(column), F.col("_median"))).drop("_median")
 
 
-def impute_medians(df: DataFrame) -> DataFrame:
-    """Units from the drug class median, prices from the drug median."""
-    units = exact_quantiles(df, "units_sold", [0.5], by=["drug_class"], names=["_mu"]).drop("n")
-    prices = exact_quantiles(df, "unit_price", [0.5], by=["drug_name"], names=["_mp"]).drop("n")
-    out = lookup_join(lookup_join(df, units, ["drug_class"], "left", stored=True),
-                      prices, ["drug_name"], "left", stored=True)
-    return (out.withColumn("units_sold", F.coalesce("units_sold", "_mu"))
-            .withColumn("unit_price", F.coalesce("unit_price", "_mp"))
-            .drop("_mu", "_mp"))
+def impute_medians(df: DataFrame, fills: Sequence[tuple[str, str]] = (("units_sold", "drug_class"),
+                                                                     ("unit_price", "drug_name"))) -> DataFrame:
+    """Fill each (column, group) pair's nulls from the group median; by default
+    units from the drug class median and prices from the drug median.
+
+    All medians come from one pass over the rows unpivoted into
+    (column, group, value), so the table is read and ranked once.
+    """
+    fills = list(fills)
+    pairs = [F.struct(F.lit(c).alias("column_name"), F.col(g).cast("string").alias("group"),
+                      F.col(c).cast("double").alias("value")) for c, g in fills]
+    long = df.select(F.inline(F.array(*pairs)))
+    medians = exact_quantiles(long, "value", [0.5], by=["column_name", "group"], names=["median"])
+    out = df
+    for i, (c, g) in enumerate(fills):
+        table = (medians.where(F.col("column_name") == c)
+                 .select(F.col("group").alias(g), F.col("median").alias(f"_m{i}")))
+        out = lookup_join(out, table, [g], "left", stored=True)
+        out = out.withColumn(c, F.coalesce(F.col(c), F.col(f"_m{i}"))).drop(f"_m{i}")
+    return out
 
 
 def recompute_revenue(df: DataFrame, units: str = "units_sold", price: str = "unit_price",
