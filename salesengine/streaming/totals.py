@@ -28,21 +28,34 @@ def sales_stream(spark: SparkSession, landing_dir: str, schema: StructType = RAW
             .parquet(landing_dir))
 
 
-def _run_complete(aggregated: DataFrame, sink_dir: str, checkpoint_dir: str, name: str) -> None:
+STATE_PARTITIONS = 16
+
+
+def _run_complete(aggregated: DataFrame, sink_dir: str, checkpoint_dir: str, name: str,
+                  state_partitions: int = STATE_PARTITIONS) -> None:
     """Run the aggregation over everything landed so far and publish the full result.
 
     Each micro-batch replaces the published table with the complete current
     result, so replaying a batch after a restart writes the same table again.
+    The state holds one row per group, so it is spread over a few partitions
+    rather than the session's shuffle partitions; the number is fixed when the
+    query first starts and kept in its checkpoint for later restarts.
     """
     def publish(batch: DataFrame, epoch_id: int) -> None:
         batch.write.mode("overwrite").parquet(sink_dir)
 
-    query = (aggregated.writeStream.outputMode("complete")
-             .queryName(name)
-             .option("checkpointLocation", checkpoint_dir)
-             .foreachBatch(publish)
-             .trigger(availableNow=True)
-             .start())
+    spark = aggregated.sparkSession
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        query = (aggregated.writeStream.outputMode("complete")
+                 .queryName(name)
+                 .option("checkpointLocation", checkpoint_dir)
+                 .foreachBatch(publish)
+                 .trigger(availableNow=True)
+                 .start())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     query.awaitTermination()
     error = query.exception()
     if error is not None:
