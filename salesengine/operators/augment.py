@@ -103,28 +103,42 @@ def assign_category(sales: DataFrame, choices: Sequence[str], weights: Sequence[
     return sales.select("sale_id", "loaded_at", pick.alias(out))
 
 
+DRAW_BUCKETS = 4096
+
+
 def assign_within(df: DataFrame, parent: str, choices: DataFrame, seed: int = 42,
-                  key: str = "sale_id", out: str = "assigned") -> DataFrame:
+                  key: str = "sale_id", out: str = "assigned",
+                  buckets: int = DRAW_BUCKETS) -> DataFrame:
     """Pick a choice per row among the choices of its parent group, by weight.
 
-    ``choices`` has columns (parent, choice, weight). Each parent's choices are
-    ordered by name and turned into cumulative bounds, gathered into one short
-    array per parent (its size is the number of choices of that parent), and
-    joined to the rows; the seeded draw of the row key picks the first bound
-    above it. Rows whose parent has no choices get null.
+    ``choices`` has columns (parent, choice, weight). Within each parent the
+    choices, ordered by name, split [0, 1) into intervals sized by weight; the
+    seeded draw of the row key falls into exactly one of them. To find it with
+    an equi-join, [0, 1) is cut into ``buckets`` equal buckets and every
+    interval is listed under each bucket it touches, so a parent contributes
+    at most ``buckets`` plus its number of choices rows; each row joins on
+    (parent, bucket of its draw) and keeps the interval that holds the draw.
+    Rows whose parent has no choices get null.
     """
     order = Window.partitionBy(parent).orderBy("choice").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    total = F.sum("weight").over(Window.partitionBy(parent))
-    bounds = choices.select(parent, "choice", (F.sum("weight").over(order) / total).alias("bound"))
-    per_parent = bounds.groupBy(parent).agg(
-        F.sort_array(F.collect_list(F.struct("bound", "choice"))).alias("_bounds"))
-    joined = lookup_join(df, per_parent, [parent], "left")
+    whole = Window.partitionBy(parent)
+    cumulative = F.sum("weight").over(order)
+    intervals = choices.select(
+        parent, "choice",
+        F.try_divide(cumulative - F.col("weight"), F.sum("weight").over(whole)).alias("_lo"),
+        F.try_divide(cumulative, F.sum("weight").over(whole)).alias("_hi"),
+    ).where(F.col("_hi") > F.col("_lo"))
+    first = F.floor(F.col("_lo") * buckets).cast("int")
+    last = F.least(F.ceil(F.col("_hi") * buckets).cast("int") - 1, F.lit(buckets - 1))
+    listed = intervals.select(parent, "choice", "_lo", "_hi",
+                              F.explode(F.sequence(first, last)).alias("_bucket"))
     u = uniform_draw(key, seed, "within")
-    picked = F.filter(F.col("_bounds"), lambda b: b["bound"] > u)
-    chosen = F.coalesce(F.element_at(picked, 1)["choice"],
-                        F.element_at(F.col("_bounds"), -1)["choice"])
-    return joined.withColumn(out, chosen).drop("_bounds")
+    keyed = df.withColumn("_u", u).withColumn("_bucket", F.floor(F.col("_u") * buckets).cast("int"))
+    joined = lookup_join(keyed, listed, [parent, "_bucket"], "left")
+    inside = (F.col("_u") >= F.col("_lo")) & (F.col("_u") < F.col("_hi"))
+    kept = joined.where(inside | F.col("_lo").isNull())
+    return kept.withColumnRenamed("choice", out).drop("_u", "_bucket", "_lo", "_hi")
 
 
 def shift_dates(df: DataFrame, column: str = "date", low_days: int = 0, high_days: int = 30,
