@@ -153,16 +153,16 @@ def apply_factors(sales: DataFrame, seasons: DataFrame, regions: DataFrame, year
                   out: str = "adjusted_units") -> DataFrame:
     """units x season x region factor x year factor, truncated toward zero, at least ``minimum``.
 
-    The factor tables have a fixed number of rows (classes x months, regions,
-    years), so they are broadcast. Null when units or any factor is missing.
+    The factor tables are small (classes x months, regions, years); each is
+    broadcast after its size is checked. Null when units or any factor is
+    missing.
     """
-    season = F.broadcast(seasons.dropDuplicates(["drug_class", "month"])
-                         .select("drug_class", "month", F.col("factor").alias("_season")))
-    region = F.broadcast(regions.select("region", F.col("factor").alias("_region")))
-    year = F.broadcast(years.select("year", F.col("factor").alias("_year")))
-    joined = (sales.join(season, ["drug_class", "month"], "left")
-              .join(region, "region", "left")
-              .join(year, "year", "left"))
+    season = (seasons.dropDuplicates(["drug_class", "month"])
+              .select("drug_class", "month", F.col("factor").alias("_season")))
+    region = regions.select("region", F.col("factor").alias("_region"))
+    year = years.select("year", F.col("factor").alias("_year"))
+    joined = lookup_join(lookup_join(lookup_join(sales, season, ["drug_class", "month"]),
+                                     region, ["region"]), year, ["year"])
     scaled = F.col(column) * F.col("_season") * F.col("_region") * F.col("_year")
     whole = F.when(scaled >= 0, F.floor(scaled)).otherwise(F.ceil(scaled)).cast("double")
     adjusted = F.when(scaled.isNotNull(), F.greatest(F.lit(float(minimum)), whole))

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from salesengine.functions import parsing
 from salesengine.functions.calendar import quarter_label
 from salesengine.functions.money import as_double, divide_rounded, money_sum
+from salesengine.operators.joins import lookup_join
 from salesengine.operators.quantiles import iqr_fences, long_values
 from salesengine.schema import BUSINESS_COLUMNS, DIMENSION_COLUMNS, MEASURE_COLUMNS
 
@@ -203,19 +204,17 @@ def master_data_conformance(df: DataFrame, drugs: DataFrame, territories: DataFr
 
     The sale rows are first reduced to distinct (drug, class, region, manager,
     rep) combinations with their row counts, so the lookups join small inputs;
-    the fixed-size catalogue and territory tables are broadcast.
+    each lookup is broadcast after its size is checked.
     """
     keys = ["drug_name", "drug_class", "region", "manager", "rep_name"]
     combos = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    catalog = F.broadcast(drugs.select(F.col("drug_name").alias("_drug"),
-                                       F.col("drug_class").alias("_class")))
-    regions = F.broadcast(territories.select(F.col("region").alias("_region"),
-                                             F.col("manager").alias("_manager")))
-    reps = roster.select(F.col("rep_name").alias("_rep")).distinct()
-    looked = (combos
-              .join(catalog, combos["drug_name"] == catalog["_drug"], "left")
-              .join(regions, combos["region"] == regions["_region"], "left")
-              .join(reps, combos["rep_name"] == reps["_rep"], "left"))
+    catalog = drugs.select(F.col("drug_name"), F.col("drug_name").alias("_drug"),
+                           F.col("drug_class").alias("_class"))
+    regions = territories.select(F.col("region"), F.col("region").alias("_region"),
+                                 F.col("manager").alias("_manager"))
+    reps = roster.select(F.col("rep_name"), F.col("rep_name").alias("_rep")).distinct()
+    looked = lookup_join(lookup_join(lookup_join(combos, catalog, ["drug_name"]),
+                                     regions, ["region"]), reps, ["rep_name"])
     issues = F.array(
         F.when(F.col("_drug").isNull(), F.struct(F.lit("unknown_drug").alias("issue"),
                                                  F.col("drug_name").alias("value"))),
@@ -245,10 +244,11 @@ __all__ = [
 def price_range_conformance(df: DataFrame, drugs: DataFrame) -> DataFrame:
     """Per catalogue drug: priced rows and rows priced below or above its list range.
 
-    The catalogue has one row per drug and a fixed size, so it is broadcast.
-    Drugs missing from the catalogue are reported by the master-data check.
+    The catalogue has one row per drug; it is broadcast after its size is
+    checked. Drugs missing from the catalogue are reported by the master-data
+    check.
     """
-    catalog = F.broadcast(drugs.select("drug_name", "price_min", "price_max"))
+    catalog = drugs.select("drug_name", "price_min", "price_max")
     price = F.col("unit_price")
     priced = df.where(price.isNotNull() & ~F.isnan(price)).select("drug_name", "unit_price")
     per_drug = priced.groupBy("drug_name").agg(
@@ -256,12 +256,14 @@ def price_range_conformance(df: DataFrame, drugs: DataFrame) -> DataFrame:
         F.min("unit_price").alias("min_price"),
         F.max("unit_price").alias("max_price"),
     )
-    joined = priced.join(catalog, "drug_name")
+    joined = lookup_join(priced, catalog, ["drug_name"], "inner")
     outside = joined.groupBy("drug_name").agg(
         F.count_if(F.col("unit_price") < F.col("price_min")).alias("below_range"),
         F.count_if(F.col("unit_price") > F.col("price_max")).alias("above_range"),
     )
-    return (per_drug.join(outside, "drug_name").join(catalog, "drug_name")
+    ranges = joined.groupBy("drug_name").agg(F.first("price_min").alias("price_min"),
+                                             F.first("price_max").alias("price_max"))
+    return (per_drug.join(outside, "drug_name").join(ranges, "drug_name")
             .select("drug_name", "priced_rows", "below_range", "above_range",
                     "min_price", "max_price", "price_min", "price_max")
             .orderBy("drug_name"))
