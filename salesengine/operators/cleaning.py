@@ -191,10 +191,18 @@ def validate_breakdown(clean: DataFrame) -> DataFrame:
             .drop("_name", "_year"))
 
 
-def _audit_counts(df: DataFrame) -> DataFrame:
-    """Rows, missing cells, surplus copies and unit outliers of a table, as one row."""
+AUDIT_METRICS = ["rows", "missing_cells", "duplicate_rows", "unit_outliers"]
+
+
+def missing_cells(df: DataFrame) -> DataFrame:
+    """Rows and null cells over the 15 business columns, as one row."""
     nulls = sum((F.count_if(F.col(c).isNull()) for c in BUSINESS_COLUMNS), F.lit(0))
-    basic = df.agg(F.count(F.lit(1)).alias("rows"), nulls.cast("long").alias("missing_cells"))
+    return df.agg(F.count(F.lit(1)).alias("rows"), nulls.cast("long").alias("missing_cells"))
+
+
+def audit_counts(df: DataFrame) -> DataFrame:
+    """Rows, missing cells, surplus copies and unit outliers of a table, as one row."""
+    basic = missing_cells(df)
     distinct = df.select(*BUSINESS_COLUMNS).distinct().agg(F.count(F.lit(1)).alias("_distinct"))
     fences = iqr_fences(df, ["units_sold"])
     outliers = count_outside(df, fences, ["units_sold"]).agg(
@@ -205,13 +213,30 @@ def _audit_counts(df: DataFrame) -> DataFrame:
                     "unit_outliers"))
 
 
-def cleaning_audit(raw: DataFrame, clean: DataFrame) -> DataFrame:
-    """Before and after counts of the cleaning: rows, missing cells, copies, unit outliers."""
-    before = _audit_counts(raw.select(*BUSINESS_COLUMNS))
-    after = _audit_counts(clean)
-    metrics = ["rows", "missing_cells", "duplicate_rows", "unit_outliers"]
-    pairs = before.select(*[F.col(m).alias(f"b_{m}") for m in metrics]).crossJoin(
-        after.select(*[F.col(m).alias(f"a_{m}") for m in metrics]))
+def audit_from_profiles(raw: DataFrame, duplicates: DataFrame, outliers: DataFrame) -> DataFrame:
+    """The before counts of the audit from profiles already computed for the input.
+
+    ``duplicates`` is a duplicate profile over the business columns and
+    ``outliers`` an outlier profile that includes ``units_sold``; only the
+    null cells are counted again.
+    """
+    units = outliers.where(F.col("column_name") == "units_sold").select(
+        F.col("outliers").alias("unit_outliers"))
+    return (missing_cells(raw).select("missing_cells")
+            .crossJoin(duplicates.select(F.col("total_rows").alias("rows"), "duplicate_rows"))
+            .crossJoin(units)
+            .select(*AUDIT_METRICS))
+
+
+def audit_table(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row per metric with its before and after count."""
+    pairs = before.select(*[F.col(m).alias(f"b_{m}") for m in AUDIT_METRICS]).crossJoin(
+        after.select(*[F.col(m).alias(f"a_{m}") for m in AUDIT_METRICS]))
     rows = [F.struct(F.lit(m).alias("metric"), F.col(f"b_{m}").cast("long").alias("before"),
-                     F.col(f"a_{m}").cast("long").alias("after")) for m in metrics]
+                     F.col(f"a_{m}").cast("long").alias("after")) for m in AUDIT_METRICS]
     return pairs.select(F.inline(F.array(*rows)))
+
+
+def cleaning_audit(raw: DataFrame, clean: DataFrame) -> DataFrame:
+    """Before and after counts of the cleaning: rows, missing cells, copies, unit outliers."""
+    return audit_table(audit_counts(raw.select(*BUSINESS_COLUMNS)), audit_counts(clean))
