@@ -23,4 +23,5 @@ def test_reference_sql_files_are_single_selects():
     for name in names():
         text = sql_for(name).strip()
         assert text.startswith("--") and ("SELECT" in text)
-        assert text.rstrip().count(";") == 0, name
+        code = "\n".join(line for line in text.splitlines() if not line.lstrip().startswith("--"))
+        assert ";" not in code, name
