@@ -278,7 +278,9 @@ def late_load_profile(df: DataFrame) -> DataFrame:
     Bands: loaded before the sale day, the same day, 1 to 29 days later, 30 to
     400 days later and more than 400 days later. Every band is listed.
     """
-    delay = F.datediff(F.to_date("loaded_at"), F.col("date"))
+    # The UTC day of the load, whatever the session's time zone.
+    load_day = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86400).cast("int"))
+    delay = F.datediff(load_day, F.col("date"))
     band = (F.when(delay < 0, "before_sale").when(delay == 0, "same_day")
             .when(delay < 30, "1_to_29_days").when(delay <= 400, "30_to_400_days")
             .when(delay > 400, "over_400_days"))

@@ -130,3 +130,17 @@ def test_winsorize_keeps_nulls_and_bounds(spark):
     assert vals[-1] is None
     assert max(v for v in vals if v is not None) == 10.0 + 1.5 * 8.0
     assert out.where(F.col("units_sold").isNull()).count() == 1
+
+
+def test_load_delay_uses_utc_days_in_any_session_zone(spark):
+    from salesengine.operators import profiling
+    rows = [sale("1", date=dt.date(2021, 1, 15))]
+    df = sales_frame(spark, rows).withColumn(
+        "loaded_at", F.to_timestamp(F.lit("2021-01-15T23:30:00Z")))
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        bands = {r.band: r.rows for r in profiling.late_load_profile(df).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert bands["same_day"] == 1
