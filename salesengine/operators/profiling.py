@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from salesengine.functions import parsing
 from salesengine.functions.calendar import quarter_label
 from salesengine.functions.money import as_double, divide_rounded, money_sum
-from salesengine.operators.joins import lookup_join
+from salesengine.operators.joins import lookup_join, null_safe_join
 from salesengine.operators.quantiles import iqr_fences, long_values
 from salesengine.schema import BUSINESS_COLUMNS, DIMENSION_COLUMNS, MEASURE_COLUMNS
 
@@ -237,7 +237,7 @@ __all__ = [
     "profile_schema", "profile_missing", "profile_duplicates", "profile_outliers",
     "dataset_summary", "calendar_consistency", "dimension_values", "channel_mix",
     "feed_quality_profile", "master_data_conformance", "count_outside",
-    "price_range_conformance", "late_load_profile", "replayed_sales",
+    "price_range_conformance", "late_load_profile", "replayed_sales", "load_batch_health",
 ]
 
 
@@ -320,3 +320,41 @@ def replayed_sales(df: DataFrame, columns: Sequence[str] = BUSINESS_COLUMNS) ->
             .select("sale_id", "batches", "rows", "first_batch", "last_batch",
                     "first_loaded_at", "last_loaded_at")
             .orderBy(F.asc_nulls_first("sale_id"), "first_batch"))
+
+
+LATE_AFTER_DAYS = 30
+
+
+def load_batch_health(df: DataFrame, feed: DataFrame, columns: Sequence[str] = BUSINESS_COLUMNS,
+                      late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per load batch: stored rows, late rows, replayed rows, export rows and rejects.
+
+    A row is late when it loads more than ``late_after_days`` after its sale
+    (UTC days). A row is a replay when the same business columns were stored
+    by an earlier batch; replays are found on (sale, batch) pairs aggregated
+    first, so copies of one sale collapse before the join. Export rows are
+    rejected when their date is not an ISO day. Batches present in either
+    table are listed.
+    """
+    load_day = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86400).cast("int"))
+    late = F.datediff(load_day, F.col("date")) > late_after_days
+    stored = df.groupBy("batch_id").agg(F.count(F.lit(1)).alias("stored_rows"),
+                                        F.count_if(late).alias("late_rows"))
+    per_batch = df.groupBy(*columns, "batch_id").agg(F.count(F.lit(1)).alias("_rows"))
+    first = per_batch.groupBy(*columns).agg(F.min("batch_id").alias("_first"))
+    replays = (null_safe_join(per_batch, first, columns)
+               .where(F.col("batch_id") > F.col("_first"))
+               .groupBy("batch_id").agg(F.sum("_rows").alias("replayed_rows")))
+    exported = feed.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("export_rows"),
+        F.count_if(parsing.parse_iso_date("date").isNull()).alias("rejected_export_rows"))
+    batches = (stored.join(replays, "batch_id", "left").join(exported, "batch_id", "full"))
+    zero = F.lit(0).cast("long")
+    return (batches.select(
+        "batch_id",
+        F.coalesce("stored_rows", zero).alias("stored_rows"),
+        F.coalesce("late_rows", zero).alias("late_rows"),
+        F.coalesce("replayed_rows", zero).cast("long").alias("replayed_rows"),
+        F.coalesce("export_rows", zero).alias("export_rows"),
+        F.coalesce("rejected_export_rows", zero).alias("rejected_export_rows"))
+        .orderBy(F.asc_nulls_first("batch_id")))

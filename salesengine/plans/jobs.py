@@ -310,3 +310,8 @@ def assign_rep_within_region(spark: SparkSession, data_dir: str) -> DataFrame:
     choices = roster.select("region", F.col("rep_id").alias("choice"), F.lit(1.0).alias("weight"))
     rows = sales(spark, data_dir).select("sale_id", "loaded_at", "region")
     return augment.assign_within(rows, "region", choices, 42, out="assigned_rep_id")
+
+
+def load_batch_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load batch: stored, late and replayed rows, export rows and rejects."""
+    return profiling.load_batch_health(sales(spark, data_dir), feed(spark, data_dir))
