@@ -44,3 +44,14 @@ def test_shift_dates(spark):
     out = augment.shift_dates(df, "date", 30, 400, 5, out="loaded_on")
     days = out.select(F.datediff("loaded_on", "date").alias("d")).agg(F.min("d"), F.max("d")).first()
     assert days[0] >= 30 and days[1] < 400
+
+
+def test_assign_within_zero_weights_and_missing_parent(spark):
+    sales = spark.range(3000).select(F.format_string("S%05d", "id").alias("sale_id"),
+                                     F.when(F.col("id") % 2 == 0, "North").otherwise("West").alias("region"))
+    # Made-up choices: one with zero weight, and no choices at all for West.
+    choices = spark.createDataFrame([("North", "Ann", 0.0), ("North", "Bo", 2.0)],
+                                    "region string, choice string, weight double")
+    out = augment.assign_within(sales, "region", choices, 3, out="rep")
+    got = {(r.region, r.rep): r["count"] for r in out.groupBy("region", "rep").count().collect()}
+    assert got == {("North", "Bo"): 1500, ("West", None): 1500}
