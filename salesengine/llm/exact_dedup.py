@@ -47,10 +47,10 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     norm = squeezed(text)
     size, prefix = F.octet_length(norm), F.xxhash64(F.substring(norm, 1, prefix_chars))
     keys = materialize(docs.select(size.alias("size"), prefix.alias("prefix")), "text-keys")
-    shared_sizes = keys.groupBy("size").count().where("count > 1").select("size")
-    shared = (keys.join(shared_sizes, "size", "left_semi")
-                  .groupBy("size", "prefix").count().where("count > 1")
-                  .select(F.xxhash64("size", "prefix").alias("key")))
+    pairs = keys.groupBy("size", "prefix").agg(F.count("*").alias("n"))
+    shared_sizes = pairs.groupBy("size").agg(F.sum("n").alias("rows")).where("rows > 1").select("size")
+    shared = (pairs.join(shared_sizes, "size", "left_semi").where("n > 1")
+                   .select(F.xxhash64("size", "prefix").alias("key")))
     survivors = build_filter(shared, "key", filter_bits)
 
     full_hash = F.when(in_filter(survivors, F.xxhash64(size, prefix)), F.sha2(norm, 256))

@@ -57,36 +57,34 @@ def simhash(text: Column, shingle_words: int) -> Column:
     return hashed(text.cast("binary"))
 
 
-def variants(bits: Column, max_distance: int) -> Column:
-    """All keys under which a fingerprint can meet another one within the distance.
-
-    A pair that differs in ``max_distance`` bits has a block, of that many, that holds
-    at least one of them. Without that block, max_distance - 1 differing bits remain,
-    and each side flips up to half of them, rounded up. The number of the block left
-    out is part of the key.
+def variants(max_distance: int) -> tuple[Column, Column]:
+    """What turns ``bits`` into all keys under which it can meet another fingerprint.
+
+    The first result lists (``block``, ``flip``): the number of the block to leave out and
+    the bits to change in the others; the second is the key for one such ``change``. With
+    as many blocks as bits may differ, a pair that differs has a block that holds one of
+    its bits at least. One bit fewer remains, and each side changes up to half of those,
+    rounded up. Keys are compared together with their block.
     """
     blocks = max(2, max_distance)
     width = -(-64 // blocks)
-    keys = []
+    changes, key = [], F.lit(None).cast("long")
     for block in range(blocks):
         low, high = block * width, min(64, (block + 1) * width)
-        rest = 64 - (high - low)
-        below = bits.bitwiseAND(F.lit((1 << low) - 1)) if low else F.lit(0)
-        above = F.shiftleft(F.shiftrightunsigned(bits, high), low) if high < 64 else F.lit(0)
-        key = below.bitwiseOR(above)
-        flips = [sum(1 << i for i in chosen) for size in range(max_distance // 2 + 1)
-                 for chosen in combinations(range(rest), size)]
-        keys += [F.struct(F.lit(block).cast("byte").alias("block"),
-                          key.bitwiseXOR(F.lit(f - (1 << 64) if f >> 63 else f).cast("long")).alias("key"))
-                 for f in flips]
-    return F.array(*keys)
+        below = F.col("bits").bitwiseAND(F.lit((1 << low) - 1))
+        above = F.shiftleft(F.shiftrightunsigned("bits", high), low) if high < 64 else F.lit(0)
+        key = F.when(F.col("change.block") == block, below.bitwiseOR(above)).otherwise(key)
+        changes += [f"struct({block}Y AS block, {sum(1 << i for i in chosen)}L AS flip)"
+                    for size in range(max_distance // 2 + 1)
+                    for chosen in combinations(range(64 - high + low), size)]
+    return F.expr(f"array({', '.join(changes)})"), key.bitwiseXOR(F.col("change.flip"))
 
 
 def near_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """All pairs ``a`` < ``b`` of distinct values of ``bits`` within the distance."""
-    spread = (fingerprints.select("bits").distinct()
-                          .select("bits", F.explode(variants(F.col("bits"), max_distance)).alias("v"))
-                          .select("bits", "v.block", "v.key"))
+    changes, key = variants(max_distance)
+    spread = (fingerprints.select("bits").distinct().select("bits", F.explode(changes).alias("change"))
+                          .select("bits", "change.block", key.alias("key")))
     a, b = spread.alias("a"), spread.alias("b")
     near = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= max_distance
     return (a.join(b, (F.col("a.block") == F.col("b.block")) & (F.col("a.key") == F.col("b.key"))
