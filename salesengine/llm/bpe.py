@@ -19,6 +19,7 @@ import json
 import os
 import re
 import unicodedata
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -27,6 +28,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesengine.llm.batches import limit_batches
 from salesengine.sources.tables import read_table
 
 # Stands for a pair that has no merge; it sorts after every merge.
@@ -49,7 +51,7 @@ class MergeEncoder:
     """Encodes words with an ordered merge list and an end-of-word mark."""
 
     def __init__(self, vocab: dict[str, int], merges: Iterable[tuple[str, str]], end: str,
-                 cached_words: int = 200_000):
+                 cached_words: int = 50_000):
         self.vocab, self.end = vocab, end
         self.merges = {(vocab[a], vocab[b]): (rank, vocab[a + b])
                        for rank, (a, b) in enumerate(merges)}
@@ -154,7 +156,7 @@ class MergeEncoder:
 class Tokenizer:
     """A tokenizer file with word-end merges: text to ids and back."""
 
-    def __init__(self, path: str, cached_words: int = 200_000):
+    def __init__(self, path: str, cached_words: int = 100_000):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         model = spec["model"]
@@ -242,10 +244,16 @@ def encoded(docs: DataFrame, vocabulary: str, id_col: str = "doc_id",
     ``vocabulary`` is a file that every executor can open. Null and empty texts
     have no ids. Repeated rows are encoded each.
     """
+    limit_batches()
+
     @F.arrow_udf("array<int>")
     def ids_of(texts: pa.Array) -> pa.Array:
         encode = load_tokenizer(vocabulary).encode
-        return pa.array([encode(t.as_py() or "") for t in texts], pa.list_(pa.int32()))
+        ids, ends = array("i"), array("i", [0])
+        for text in texts:
+            ids.extend(encode(text.as_py() or ""))
+            ends.append(len(ids))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
 
     return docs.select(id_col, ids_of(F.col(text_col)).alias("ids"))
 
@@ -258,6 +266,8 @@ def round_trips(docs: DataFrame, vocabulary: str, id_col: str = "doc_id",
     spaces) and ``decoded_sha256`` (of the decoded text in UTF-8). Null counts as
     empty; an empty text has no tokens and decodes to an empty text.
     """
+    limit_batches()
+
     @F.arrow_udf("struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>")
     def digests(texts: pa.Array) -> pa.Array:
         tokenizer = load_tokenizer(vocabulary)

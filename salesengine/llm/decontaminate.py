@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesengine.llm.batches import limit_batches
 from salesengine.llm.filters import build_filter
 from salesengine.llm.words import folded_words
 from salesengine.session import materialize
@@ -74,6 +75,8 @@ def contained_items(docs: DataFrame, items: DataFrame, shingle_words: int = 5, c
     shingle and are never found. Texts that repeat an id count together, as do items that
     repeat one. Without documents or items the result is empty.
     """
+    limit_batches()
+
     @F.arrow_udf("array<struct<shingle: binary, hash: bigint>>")
     def item_shingles(texts: pa.Array) -> pa.Array:
         kind = pa.list_(pa.struct([("shingle", pa.binary()), ("hash", pa.int64())]))

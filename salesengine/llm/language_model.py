@@ -15,7 +15,7 @@ beyond them is looked up by joins.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesengine.llm.batches import limit_batches
 from salesengine.llm.quality import fold
 from salesengine.session import materialize
 from salesengine.sources.tables import read_table
@@ -256,6 +257,7 @@ def text_scores(docs: DataFrame, training: str, id_col: str = "doc_id", text_col
     Null counts as empty; an empty text is only an end. Repeated rows are scored each.
     Without training rows every bit has probability one half.
     """
+    limit_batches()
     rows = docs.select(F.col(id_col).alias("id"), F.expr(training).alias("training"),
                        F.coalesce(text_col, F.lit("")).cast("binary").alias("text"))
     counts = materialize(corpus_counts(rows), "corpus-counts")
@@ -275,10 +277,14 @@ def text_scores(docs: DataFrame, training: str, id_col: str = "doc_id", text_col
              f"words {rest.format('word', 'binary')}, keys {rest.format('key', 'bigint')}")
 
     @F.arrow_udf(f"struct<{found}>")
-    def look_up(texts: pa.Array) -> pa.Array:
+    def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known_words, word_values, keys, values = tables.value
         chance = dict(zip(known_words.to_pylist(), word_values.tolist())).get
         table = FrequentKeys(keys, values)
+        for texts in batches:
+            yield scores(texts, chance, table)
+
+    def scores(texts: pa.Array, chance: Callable[[bytes], float | None], table: FrequentKeys) -> pa.Array:
         out = []
         for group in chunked(t.as_py() for t in texts):
             all_keys, starts = contexts(group)

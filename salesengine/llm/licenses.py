@@ -12,11 +12,13 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesengine.llm.batches import limit_batches
 from salesengine.llm.words import folded_words
 from salesengine.sources.tables import read_table
 
@@ -194,6 +196,12 @@ class LicenseScanner:
         return len(words), base, [place(rule.label, a, b, rule.confidence) for a, b, rule in taken]
 
 
+@lru_cache(maxsize=1)
+def license_scanner() -> LicenseScanner:
+    """The scanner of this Python process; compiling its rules takes a moment."""
+    return LicenseScanner()
+
+
 def license_scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """License statements of each whole text.
 
@@ -202,13 +210,14 @@ def license_scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     second for what the rules found after suppression. Null counts as empty, and an
     empty text has neither. Repeated rows are scanned each.
     """
+    limit_batches()
     place = "array<struct<label: string, first: bigint, last: bigint, confidence: double>>"
     places = pa.list_(pa.struct([("label", pa.string()), ("first", pa.int64()),
                                  ("last", pa.int64()), ("confidence", pa.float64())]))
 
     @F.arrow_udf(f"struct<n_words: bigint, base: {place}, detections: {place}>")
     def scan(texts: pa.Array) -> pa.Array:
-        scanner = LicenseScanner()
+        scanner = license_scanner()
         counts, base, found = zip(*(scanner.scan(t.as_py() or b"") for t in texts)) if len(texts) else ((), (), ())
         return pa.StructArray.from_arrays(
             [pa.array(counts, pa.int64()), *(pa.array([[vars(d) for d in row] for row in part], places)

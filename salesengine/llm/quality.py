@@ -17,6 +17,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesengine.llm.batches import limit_batches
 from salesengine.sources.tables import read_table
 
 # A document is good from this score on.
@@ -115,6 +116,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
 
 def quality_score(model: QualityModel, text: Column) -> Column:
     """The probability, from 0 to 1, that a text is of good quality; null counts as empty."""
+    limit_batches()
+
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         data = [t.as_py() or b"" for t in texts]

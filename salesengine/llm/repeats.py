@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesengine.llm.batches import limit_batches
 from salesengine.llm.filters import build_filter
 from salesengine.session import materialize
 from salesengine.sources.tables import read_table
@@ -109,6 +110,7 @@ def repeated_bytes(docs: DataFrame, length: int = 100, piece: int = 24, id_col:
     bits (a power of two). Null and short texts repeat nothing. Rows with a null id are left out.
     Rows that repeat an id are taken for one document.
     """
+    limit_batches()
     rows = docs.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text")).where(
         F.octet_length("text") >= length)

@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesengine.llm.batches import limit_batches
 from salesengine.llm.components import connected_components
 from salesengine.session import materialize
 from salesengine.sources.tables import read_table
@@ -50,6 +51,8 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 def simhash(text: Column, shingle_words: int) -> Column:
     """The fingerprint of a text as a BIGINT; null counts as empty."""
+    limit_batches()
+
     @F.arrow_udf("bigint")
     def hashed(texts: pa.Array) -> pa.Array:
         return pa.array([fingerprint(t.as_py() or b"", shingle_words) for t in texts], pa.int64())
