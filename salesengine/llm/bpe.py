@@ -51,7 +51,7 @@ class MergeEncoder:
     """Encodes words with an ordered merge list and an end-of-word mark."""
 
     def __init__(self, vocab: dict[str, int], merges: Iterable[tuple[str, str]], end: str,
-                 cached_words: int = 50_000):
+                 cached_words: int = 30_000):
         self.vocab, self.end = vocab, end
         self.merges = {(vocab[a], vocab[b]): (rank, vocab[a + b])
                        for rank, (a, b) in enumerate(merges)}

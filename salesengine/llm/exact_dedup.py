@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesengine.llm.filters import build_filter, in_filter
+from salesengine.llm.filters import filter_parts, mark_hits
 from salesengine.session import materialize
 from salesengine.sources.tables import read_table
 
@@ -51,12 +51,13 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     shared_sizes = pairs.groupBy("size").agg(F.sum("n").alias("rows")).where("rows > 1").select("size")
     shared = (pairs.join(shared_sizes, "size", "left_semi").where("n > 1")
                    .select(F.xxhash64("size", "prefix").alias("key")))
-    survivors = build_filter(shared, "key", filter_bits)
+    survivors = filter_parts(shared, "key", filter_bits)
 
-    full_hash = F.when(in_filter(survivors, F.xxhash64(size, prefix)), F.sha2(norm, 256))
+    full_hash = F.when(F.col("__shared"), F.sha2(norm, 256))
     order = F.struct((-F.length(F.coalesce(text, F.lit("")))).alias("chars"),
                      F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"))
-    rows = docs.select(F.col(id_col).alias("id"), order.alias("order"),
+    marked = mark_hits(docs, F.xxhash64(size, prefix), survivors, filter_bits, "__shared")
+    rows = marked.select(F.col(id_col).alias("id"), order.alias("order"),
                        # A text that left the rounds early is a group of its own.
                        F.coalesce(full_hash, F.concat_ws(" ", F.lit("row"), F.col(id_col))).alias("group"),
                        *[value.alias(f"extra_{name}") for name, value in (extra or {}).items()])

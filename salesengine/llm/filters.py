@@ -15,29 +15,39 @@ from pyspark.sql import functions as F
 _ROW_BITS = 32768
 
 
-def build_filter(keys: DataFrame, hash_col: str, bits: int) -> bytes:
-    """The filter of all values of a BIGINT hash column; ``bits`` is a multiple of 32,768.
+def filter_parts(keys: DataFrame, hash_col: str, bits: int) -> DataFrame:
+    """The filter of all values of a BIGINT hash column: ``part`` and ``bitmap``, 4 KB a row.
 
-    Nulls are left out. At most ``bits / 32768`` rows of 4 KB reach the driver.
+    ``bits`` is a multiple of 32,768 and ``bits / 32768`` the largest number of rows.
+    Nulls are left out.
     """
     if bits % _ROW_BITS:
         raise ValueError(f"bits must be a multiple of {_ROW_BITS}")
     slot = F.pmod(F.col(hash_col), F.lit(bits))
-    rows = (keys.where(F.col(hash_col).isNotNull())
-                .select((slot / _ROW_BITS).cast("int").alias("part"),
-                        (slot % _ROW_BITS).alias("slot"))
+    return (keys.where(F.col(hash_col).isNotNull())
+                .select((slot / _ROW_BITS).cast("int").alias("part"), (slot % _ROW_BITS).alias("slot"))
                 .groupBy("part").agg(F.bitmap_construct_agg("slot").alias("bitmap")))
+
+
+def build_filter(keys: DataFrame, hash_col: str, bits: int) -> bytes:
+    """The same filter as one piece, for use in Python."""
     out = bytearray(bits // 8)
-    for row in rows.toLocalIterator():
+    for row in filter_parts(keys, hash_col, bits).toLocalIterator():
         start = row["part"] * _ROW_BITS // 8
         out[start:start + len(row["bitmap"])] = row["bitmap"]
     return bytes(out)
 
 
-def in_filter(key_filter: bytes, hashed: Column) -> Column:
-    """Whether a BIGINT hash may be in the filter, as a built-in expression."""
-    slot = F.pmod(hashed, F.lit(len(key_filter) * 8))
-    byte = F.substring(F.lit(key_filter), (slot / 8).cast("int") + 1, F.lit(1))
-    value = F.conv(F.hex(byte), 16, 10).cast("int")
-    mask = F.element_at(F.array(*[F.lit(1 << i) for i in range(8)]), (slot % 8).cast("int") + 1)
-    return value.bitwiseAND(mask) != 0
+def mark_hits(rows: DataFrame, hashed: Column, parts: DataFrame, bits: int, hit_col: str) -> DataFrame:
+    """``rows`` with a column that says whether their BIGINT hash may be in the filter.
+
+    Each row meets its part of the filter in a broadcast join, which the filter's
+    fixed size makes safe. Only built-in expressions are used.
+    """
+    slot = F.pmod(hashed, F.lit(bits))
+    place = (slot % _ROW_BITS).cast("int")
+    byte = F.conv(F.hex(F.substring("__bitmap", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    mask = F.element_at(F.array(*[F.lit(1 << i) for i in range(8)]), place % 8 + 1)
+    parts = F.broadcast(parts.select(F.col("part").alias("__part"), F.col("bitmap").alias("__bitmap")))
+    joined = rows.join(parts, (slot / _ROW_BITS).cast("int") == F.col("__part"), "left")
+    return joined.withColumn(hit_col, F.coalesce(byte.bitwiseAND(mask) != 0, F.lit(False))).drop("__part", "__bitmap")
