@@ -42,7 +42,7 @@ class QualityModel:
         text is still compared with the dictionaries and not with its own beginning.
         """
         good, bad = (zstandard.ZstdCompressor(
-            level=self.level, write_content_size=False, write_checksum=False, write_dict_id=False,
+            level=self.level, write_content_size=False, write_dict_id=False,
             dict_data=zstandard.ZstdCompressionDict(data, dict_type=zstandard.DICT_TYPE_RAWCONTENT))
             for data in (self.good, self.bad))
         for c in (good, bad):
