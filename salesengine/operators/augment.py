@@ -103,42 +103,41 @@ def assign_category(sales: DataFrame, choices: Sequence[str], weights: Sequence[
     return sales.select("sale_id", "loaded_at", pick.alias(out))
 
 
-DRAW_BUCKETS = 4096
-
-
 def assign_within(df: DataFrame, parent: str, choices: DataFrame, seed: int = 42,
-                  key: str = "sale_id", out: str = "assigned",
-                  buckets: int = DRAW_BUCKETS) -> DataFrame:
+                  key: str = "sale_id", out: str = "assigned") -> DataFrame:
     """Pick a choice per row among the choices of its parent group, by weight.
 
     ``choices`` has columns (parent, choice, weight). Within each parent the
     choices, ordered by name, split [0, 1) into intervals sized by weight; the
-    seeded draw of the row key falls into exactly one of them. To find it with
-    an equi-join, [0, 1) is cut into ``buckets`` equal buckets and every
-    interval is listed under each bucket it touches, so a parent contributes
-    at most ``buckets`` plus its number of choices rows; each row joins on
-    (parent, bucket of its draw) and keeps the interval that holds the draw.
-    Rows whose parent has no choices get null.
+    seeded draw of the row key falls into exactly one of them: each interval starts
+    where the one before it ends, and the last ends at 1. To find it with an
+    equi-join, [0, 1) is cut into as many equal buckets as the parent has choices, and
+    every interval is listed under each bucket it touches. A parent thus lists at most
+    two rows per choice; each row joins on (parent, bucket of its draw) and keeps the
+    interval that holds the draw. Rows whose parent has no choices get null.
     """
-    order = Window.partitionBy(parent).orderBy("choice").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
+    return place_draws(df.withColumn("_u", uniform_draw(key, seed, "within")), parent, choices, out)
+
+
+def place_draws(df: DataFrame, parent: str, choices: DataFrame, out: str) -> DataFrame:
+    """The choice whose interval holds the draw ``_u`` of each row; see ``assign_within``."""
+    order = Window.partitionBy(parent).orderBy("choice")
     whole = Window.partitionBy(parent)
-    cumulative = F.sum("weight").over(order)
-    intervals = choices.select(
-        parent, "choice",
-        F.try_divide(cumulative - F.col("weight"), F.sum("weight").over(whole)).alias("_lo"),
-        F.try_divide(cumulative, F.sum("weight").over(whole)).alias("_hi"),
-    ).where(F.col("_hi") > F.col("_lo"))
-    first = F.floor(F.col("_lo") * buckets).cast("int")
-    last = F.least(F.ceil(F.col("_hi") * buckets).cast("int") - 1, F.lit(buckets - 1))
-    listed = intervals.select(parent, "choice", "_lo", "_hi",
-                              F.explode(F.sequence(first, last)).alias("_bucket"))
-    u = uniform_draw(key, seed, "within")
-    keyed = df.withColumn("_u", u).withColumn("_bucket", F.floor(F.col("_u") * buckets).cast("int"))
+    running = F.sum("weight").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ends = choices.where("weight > 0").select(
+        parent, "choice", F.count("*").over(whole).alias("_n"), F.lead("choice").over(order).alias("_next"),
+        (running / F.sum("weight").over(whole)).alias("_share"))
+    ends = ends.withColumn("_hi", F.when(F.col("_next").isNull(), 1.0).otherwise(F.col("_share")))
+    intervals = ends.withColumn("_lo", F.coalesce(F.lag("_hi").over(order), F.lit(0.0)))
+    first = F.floor(F.col("_lo") * F.col("_n"))
+    last = F.greatest(first, F.least(F.ceil(F.col("_hi") * F.col("_n")), F.col("_n")) - 1)
+    listed = intervals.select(parent, "choice", "_lo", "_hi", F.explode(F.sequence(first, last)).alias("_bucket"))
+    sizes = ends.groupBy(parent).agg(F.max("_n").alias("_n"))
+    keyed = lookup_join(df, sizes, [parent]).withColumn("_bucket", F.floor(F.col("_u") * F.col("_n")))
     joined = lookup_join(keyed, listed, [parent, "_bucket"], "left")
     inside = (F.col("_u") >= F.col("_lo")) & (F.col("_u") < F.col("_hi"))
     kept = joined.where(inside | F.col("_lo").isNull())
-    return kept.withColumnRenamed("choice", out).drop("_u", "_bucket", "_lo", "_hi")
+    return kept.withColumnRenamed("choice", out).drop("_u", "_n", "_bucket", "_lo", "_hi")
 
 
 def shift_dates(df: DataFrame, column: str = "date", low_days: int = 0, high_days: int = 30,

@@ -68,7 +68,7 @@ def impute_group_median(df: DataFrame, column: str, by: str) -> DataFrame:
     A null key is a group of its own; a group without values leaves nulls.
     """
     medians = exact_quantiles(df, column, [0.5], by=[by], names=["_median"]).drop("n")
-    joined = lookup_join(df, medians, [by], "left", stored=True)
+    joined = lookup_join(df, medians, [by], "left")
     return joined.withColumn(column, F.coalesce(F.col(column), F.col("_median"))).drop("_median")
 
 
@@ -89,7 +89,7 @@ def impute_medians(df: DataFrame, fills: Sequence[tuple[str, str]] = (("units_so
     for i, (c, g) in enumerate(fills):
         table = (medians.where(F.col("column_name") == c)
                  .select(F.col("group").alias(g), F.col("median").alias(f"_m{i}")))
-        out = lookup_join(out, table, [g], "left", stored=True)
+        out = lookup_join(out, table, [g], "left")
         out = out.withColumn(c, F.coalesce(F.col(c), F.col(f"_m{i}"))).drop(f"_m{i}")
     return out
 

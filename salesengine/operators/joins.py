@@ -1,10 +1,9 @@
 """Joins of fact rows to per-key lookup tables.
 
 A lookup built from the data (a median per drug, a tier per rep name) has one
-row per key, but the number of keys is not fixed in advance. It is stored as
-a checkpoint, its rows are counted, and it is broadcast only when that count
-is within a limit; beyond it the join shuffles both sides and adaptive
-execution splits skewed keys. Either way the fact rows are never collected.
+row per key, but the number and length of its keys are not fixed in advance. So no
+join here forces a broadcast of one: beyond Spark's size limit both sides are
+shuffled, and adaptive execution splits skewed keys.
 """
 
 from __future__ import annotations
@@ -14,12 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesengine.session import store_small
-
-
-# Lookups up to this many rows are sent whole to every task.
-BROADCAST_ROWS = 1_000_000
-
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
                    how: str = "inner", broadcast: bool = False) -> DataFrame:
@@ -43,13 +36,10 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
     return joined.drop(*[f"__r_{k}" for k in keys])
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left",
-                max_broadcast_rows: int = BROADCAST_ROWS, stored: bool = False) -> DataFrame:
-    """Null-safe join of fact rows to a lookup, broadcasting it only when it is small.
+def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Null-safe join of fact rows to a lookup with one row per key.
 
-    ``stored`` says the lookup is already a stored result; otherwise it is
-    stored first, so the count and the join read the same rows.
+    Spark sends the lookup to every task only while its size in bytes is within
+    ``spark.sql.autoBroadcastJoinThreshold``, by statistics or as measured at run time.
     """
-    table = lookup if stored else store_small(lookup)
-    small = table.count() <= max_broadcast_rows
-    return null_safe_join(facts, table, keys, how, broadcast=small)
+    return null_safe_join(facts, lookup, keys, how)

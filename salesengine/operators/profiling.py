@@ -244,27 +244,22 @@ __all__ = [
 def price_range_conformance(df: DataFrame, drugs: DataFrame) -> DataFrame:
     """Per catalogue drug: priced rows and rows priced below or above its list range.
 
-    The catalogue has one row per drug; it is broadcast after its size is
-    checked. Drugs missing from the catalogue are reported by the master-data
-    check.
+    Every catalogue drug is listed, also one without priced rows. Drugs missing from
+    the catalogue are reported by the master-data check.
     """
     catalog = drugs.select("drug_name", "price_min", "price_max")
     price = F.col("unit_price")
     priced = df.where(price.isNotNull() & ~F.isnan(price)).select("drug_name", "unit_price")
-    per_drug = priced.groupBy("drug_name").agg(
+    found = priced.join(catalog, "drug_name").groupBy(*catalog.columns).agg(
         F.count(F.lit(1)).alias("priced_rows"),
-        F.min("unit_price").alias("min_price"),
-        F.max("unit_price").alias("max_price"),
-    )
-    joined = lookup_join(priced, catalog, ["drug_name"], "inner")
-    outside = joined.groupBy("drug_name").agg(
         F.count_if(F.col("unit_price") < F.col("price_min")).alias("below_range"),
         F.count_if(F.col("unit_price") > F.col("price_max")).alias("above_range"),
+        F.min("unit_price").alias("min_price"),
+        F.max("unit_price").alias("max_price"),
     )
-    ranges = joined.groupBy("drug_name").agg(F.first("price_min").alias("price_min"),
-                                             F.first("price_max").alias("price_max"))
-    return (per_drug.join(outside, "drug_name").join(ranges, "drug_name")
-            .select("drug_name", "priced_rows", "below_range", "above_range",
+    counts = ["priced_rows", "below_range", "above_range"]
+    return (null_safe_join(catalog.distinct(), found, catalog.columns, "left")
+            .select("drug_name", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts],
                     "min_price", "max_price", "price_min", "price_max")
             .orderBy("drug_name"))
 

@@ -34,16 +34,18 @@ def build_session(master: str | None = None, app_name: str = "salesengine",
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only when that is unset, as in
-    a local run, a fresh local folder is made and registered as the checkpoint
-    folder of the session.
+    It is the session's ``spark.checkpoint.dir``, or else its checkpoint folder. A local
+    run without either gets a fresh temporary folder. A cluster does not, since its
+    machines could not see each other's files: there ValueError is raised.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         configured = tempfile.mkdtemp(prefix="salesengine-")
-        spark.conf.set("spark.checkpoint.dir", configured)
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")
 

@@ -7,6 +7,9 @@ so Spark prunes the columns and pushes filters into the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from salesengine.functions.parsing import nan_to_null
 
 TABLES = (
     "rx_txn", "rx_feed", "rep_roster", "drug_catalog", "territories",
@@ -24,8 +27,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored sale rows (``rx_txn``)."""
-    return read_table(spark, data_dir, "rx_txn")
+    """The stored sale rows (``rx_txn``); a measure that is NaN counts as missing."""
+    rows = read_table(spark, data_dir, "rx_txn")
+    return rows.withColumns({name: nan_to_null(F.col(name)) for name, kind in rows.dtypes if kind == "double"})
 
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,3 +55,18 @@ def test_assign_within_zero_weights_and_missing_parent(spark):
     out = augment.assign_within(sales, "region", choices, 3, out="rep")
     got = {(r.region, r.rep): r["count"] for r in out.groupBy("region", "rep").count().collect()}
     assert got == {("North", "Bo"): 1500, ("West", None): 1500}
+
+
+def test_draws_on_the_edge_between_two_weights_keep_their_row(spark):
+    choices = spark.createDataFrame([("R", c, 0.1) for c in "abcd"] + [("R", "e", 0.0)],
+                                    "region string, choice string, weight double")
+    rows = spark.createDataFrame([("R", u) for u in (0.0, 0.25, 0.5, 0.75, 1 - 2**-53)] + [("none", 0.5)],
+                                 "region string, _u double")
+    got = [r.rep for r in augment.place_draws(rows, "region", choices, "rep").orderBy(F.desc("region"), "rep").collect()]
+    assert len(got) == 6 and got.count(None) == 1 and set("abcd") >= set(got) - {None}
+
+
+def test_many_choices_do_not_multiply_the_rows(spark):
+    choices = spark.range(50_000).selectExpr("'R' AS region", "id AS choice", "1.0D + id % 3 AS weight")
+    rows = spark.range(20_000).selectExpr("'R' AS region", "id AS sale_id")
+    assert augment.assign_within(rows, "region", choices, out="rep").where("rep IS NOT NULL").count() == 20_000
