@@ -44,10 +44,11 @@ def mark_hits(rows: DataFrame, hashed: Column, parts: DataFrame, bits: int, hit_
     Each row meets its part of the filter in a broadcast join, which the filter's
     fixed size makes safe. Only built-in expressions are used.
     """
-    slot = F.pmod(hashed, F.lit(bits))
+    # A column of its own, so that a costly hash is not computed again on each use.
+    rows, slot = rows.withColumn("__slot", F.pmod(hashed, F.lit(bits))), F.col("__slot")
     place = (slot % _ROW_BITS).cast("int")
     byte = F.conv(F.hex(F.substring("__bitmap", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     mask = F.element_at(F.array(*[F.lit(1 << i) for i in range(8)]), place % 8 + 1)
     parts = F.broadcast(parts.select(F.col("part").alias("__part"), F.col("bitmap").alias("__bitmap")))
     joined = rows.join(parts, (slot / _ROW_BITS).cast("int") == F.col("__part"), "left")
-    return joined.withColumn(hit_col, F.coalesce(byte.bitwiseAND(mask) != 0, F.lit(False))).drop("__part", "__bitmap")
+    return joined.withColumn(hit_col, F.coalesce(byte.bitwiseAND(mask) != 0, F.lit(False))).drop("__slot", "__part", "__bitmap")
