@@ -1,23 +1,26 @@
 """Removes repeated passages: every byte of a long string that also starts earlier.
 
 All strings of ``length`` bytes count, at every position, but moving each one through
-a shuffle would multiply the corpus. Positions are decided from sampled ones instead.
-Every string is assigned to its anchor, the piece inside it with the smallest hash.
-Equal strings have equal anchors, and neighbouring strings mostly share theirs, so a
-run of strings travels as one row.
+a shuffle would multiply the corpus. Neighbouring strings are therefore compared as
+one unit, and only where units disagree are smaller ones compared:
 
-1. Anchors are counted. One that occurs once cannot belong to a repeated string.
-2. If an anchor's runs are all equal, the first run stays and the others repeat it whole.
-3. Only where runs of one anchor differ, at the edges of repeated passages, are single
-   strings compared.
+1. Every string is assigned to its anchor, the piece inside it with the smallest hash.
+   Neighbouring strings mostly share theirs; such a run is the first unit.
+2. Runs that differ in part are cut into blocks of a few strings, counted from the anchor.
+3. Blocks that differ in part are cut into single strings.
 
-Runs and strings are compared by 64-bit hashes.
+The strings of a unit have some bytes in common, its core, and equal strings lie in units
+with equal cores. So a unit whose core occurs once repeats nothing, and of equal units
+only the first can hold a string that is not a repeat.
+
+Cores, units and strings are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +39,8 @@ _STRETCH = 1 << _PLACE_BITS
 # prefix sums, shifted back to position 0.
 _BASE = 0xD6E8FEB86659FD93
 _BACK = pow(_BASE, -1, 1 << 64)
+# Strings in a block.
+_BLOCK = 8
 
 
 @lru_cache(maxsize=1)
@@ -54,48 +59,153 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-class Stretch:
-    """Up to a million bytes of one text, cut into runs of strings with a common anchor."""
+class Hasher:
+    """Hashes of any substrings of up to a million bytes."""
 
-    def __init__(self, data: np.ndarray, length: int, piece: int):
+    def __init__(self, data: np.ndarray):
         up, self.back = _powers()
         self.sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)], out=self.sums[1:])
-        self.length = length
-        pieces = self.hashes(np.arange(len(data) - piece + 1), piece)
-        place = np.arange(len(pieces), dtype=np.uint64)
-        low = np.uint64(_STRETCH - 1)
-        # Minimum over all pieces of a string, by windows of doubling width; ties go left.
-        least, width, wanted = (pieces & ~low) | place, 1, length - piece + 1
-        while 2 * width <= wanted:
-            least = np.minimum(least[:-width], least[width:])
-            width *= 2
-        if width < wanted:
-            least = np.minimum(least[:len(least) - (wanted - width)], least[wanted - width:])
-        at = least & low
-        self.starts = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
-        self.counts = np.diff(np.append(self.starts, len(at)))
-        self.anchors = pieces[at[self.starts]]
-
-    def hashes(self, start: np.ndarray, size: np.ndarray | int) -> np.ndarray:
+
+    def every(self, size: int) -> np.ndarray:
+        """Hash of the ``size`` bytes from each position that has as many."""
+        sums = self.sums[size:] - self.sums[:-size]
+        return _mixed(sums * self.back[:len(sums)] + np.uint64(size))
+
+    def at(self, start: np.ndarray, size: np.ndarray | int) -> np.ndarray:
         """Hash of the ``size`` bytes from each start."""
         return _mixed((self.sums[start + size] - self.sums[start]) * self.back[start]
                       + np.asarray(size).astype(np.uint64))
 
-    def runs(self) -> np.ndarray:
-        return self.hashes(self.starts, self.counts + self.length - 1)
 
+class Units(NamedTuple):
+    """Neighbouring strings: hashes of core and whole, and the bytes from the first to the last one's end."""
+
+    core: np.ndarray
+    key: np.ndarray
+    id: np.ndarray
+    start: np.ndarray
+    size: np.ndarray
+    # The unit's place in the bytes at hand, and that of its anchor.
+    place: np.ndarray
+    anchor: np.ndarray
+
+    def mark(self) -> np.ndarray:
+        """Tells units apart that are equal but lie in different places."""
+        return self.key ^ self.id.view(np.uint64) ^ (self.start.view(np.uint64) << np.uint64(7))
+
+
+def runs(doc: int, offset: int, data: np.ndarray, length: int, piece: int) -> Units:
+    """The strings of ``data`` in runs with a common anchor."""
+    hasher = Hasher(data)
+    pieces = hasher.every(piece)
+    low = np.uint64(_STRETCH - 1)
+    # Minimum over all pieces of a string, by windows of doubling width; ties go left.
+    least, width, wanted = (pieces & ~low) | np.arange(len(pieces), dtype=np.uint64), 1, length - piece + 1
+    while 2 * width <= wanted:
+        least = np.minimum(least[:-width], least[width:])
+        width *= 2
+    if width < wanted:
+        least = np.minimum(least[:len(least) - (wanted - width)], least[wanted - width:])
+    at = (least & low).view(np.int64)
+    place = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
+    size = np.diff(np.append(place, len(at))) + length - 1
+    return Units(pieces[at[place]], hasher.at(place, size), np.full(len(place), doc), place + offset, size,
+                 place, at[place])
+
+
+def document_runs(batch: pa.RecordBatch, length: int, piece: int) -> Iterator[tuple[np.ndarray, Units]]:
+    """Bytes and runs of each text, in stretches that together hold each of its strings once."""
+    for doc, text in zip(batch["id"], batch["text"]):
+        data = np.frombuffer(text.as_py(), np.uint8)
+        for offset in range(0, len(data) - length + 1, _STRETCH - length + 1):
+            stretch = data[offset:offset + _STRETCH]
+            yield stretch, runs(doc.as_py(), offset, stretch, length, piece)
+
+
+def blocks(batch: pa.RecordBatch, length: int, block: int) -> Iterator[tuple[Hasher, Units]]:
+    """The strings of many short texts in blocks, counted from each text's anchor."""
+    step = _STRETCH // (2 * length)
+    for first in range(0, batch.num_rows, step):
+        part = batch.slice(first, step)
+        texts = part["text"].to_pylist()
+        sizes = np.fromiter(map(len, texts), dtype=np.int64, count=len(texts))
+        ends = np.cumsum(sizes)
+        hasher = Hasher(np.frombuffer(b"".join(texts), np.uint8))
+        strings = sizes - length + 1
+        text = np.repeat(np.arange(len(texts)), strings)
+        inside = np.arange(len(text)) - np.repeat(np.cumsum(strings) - strings, strings)
+        number = (part["anchor"].to_numpy()[text] - inside) // block
+        lead = np.flatnonzero(np.concatenate([[True], (text[1:] != text[:-1]) | (number[1:] != number[:-1])]))
+        size = np.diff(np.append(lead, len(text))) + length - 1
+        text, inside, number = text[lead], inside[lead], number[lead]
+        begin = (ends - sizes)[text]
+        anchor = begin + part["anchor"].to_numpy()[text]
+        yield hasher, Units(hasher.at(anchor - number * block, length - block + 1), hasher.at(begin + inside, size),
+                            part["id"].to_numpy()[text], part["start"].to_numpy()[text] + inside, size,
+                            begin + inside, anchor)
+
+
+def _hits(key_filter: bytes, keys: np.ndarray) -> np.ndarray:
+    bits = np.frombuffer(key_filter, dtype=np.uint8)
+    slot = keys & np.uint64(len(bits) * 8 - 1)
+    return (bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+
+def _table(rows: list[tuple[np.ndarray, ...]], names: list[str]) -> pa.RecordBatch:
+    columns = map(np.concatenate, zip(*rows))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(c.view(np.int64) if c.dtype == np.uint64 else c) for c in columns], names=names)
 
-def stretches(text: bytes, length: int, piece: int) -> Iterator[tuple[int, Stretch]]:
-    """The text in stretches that together hold each of its strings once, with their offsets."""
-    for offset in range(0, len(text) - length + 1, _STRETCH - length + 1):
-        yield offset, Stretch(np.frombuffer(text, np.uint8, min(_STRETCH, len(text) - offset), offset),
-                              length, piece)
 
+def _later(places: DataFrame) -> DataFrame:
+    """``places`` with ``later``: whether the same ``key`` has an earlier place."""
+    firsts = places.groupBy("key").agg(F.min(F.struct("id", "start")).alias("first"))
+    return places.join(firsts, "key").withColumn("later", F.struct("id", "start") > F.col("first")).drop("first")
 
-def _table(columns: list[list[np.ndarray]], names: list[str]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array(np.concatenate(c).view(np.int64)) for c in columns], names=names)
+
+def compare_units(rows: DataFrame, cut: Callable[[pa.RecordBatch], Iterator[tuple[object, Units]]],
+                  filter_bits: int) -> tuple[DataFrame, Callable[[Units], np.ndarray]]:
+    """Compares the units into which ``cut`` divides ``rows``.
+
+    Returns the places (``id``, ``start``, ``size``) of units with an earlier equal, and a
+    test, for use in tasks, of which units must be cut further. What the tasks have to know
+    of other rows are filters of ``filter_bits`` bits; a false hit costs a needless comparison.
+    """
+    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if found := [(u.core, u.key) for _, u in cut(batch)]:
+                yield _table(found, ["core", "key"])
+
+    context = rows.sparkSession.sparkContext
+    cores = materialize(
+        rows.mapInArrow(contents, "core bigint, key bigint").groupBy("core")
+            .agg(F.count("*").alias("n"), F.min("key").alias("low"), F.max("key").alias("high"))
+            .where("n > 1").select("core", (F.col("low") != F.col("high")).alias("differ")), "cores")
+    shared = context.broadcast((build_filter(cores, "core", filter_bits),
+                                build_filter(cores.where("differ"), "core", filter_bits)))
+
+    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        repeated, differ = shared.value
+        for batch in batches:
+            found = []
+            for _, u in cut(batch):
+                hit = _hits(repeated, u.core)
+                found.append((u.key[hit], u.id[hit], u.start[hit], u.size[hit], _hits(differ, u.core[hit])))
+            if found:
+                yield _table(found, ["key", "id", "start", "size", "differ"])
+
+    places = materialize(rows.mapInArrow(
+        candidates, "key bigint, id bigint, start bigint, size bigint, differ boolean"), "places")
+    mark = F.col("key").bitwiseXOR(F.col("id")).bitwiseXOR(F.shiftleft("start", 7))
+    compared = materialize(_later(places).where("later OR differ").select(
+        "id", "start", "size", F.when(~F.col("later"), mark).alias("mark")), "compared")
+    undecided = context.broadcast(build_filter(compared, "mark", filter_bits))
+
+    def further(u: Units) -> np.ndarray:
+        return _hits(shared.value[1], u.core) & _hits(undecided.value, u.mark())
+
+    return compared.where("mark IS NULL").select("id", "start", "size"), further
 
 
 def repeated_bytes(docs: DataFrame, length: int = 100, piece: int = 24, id_col: str = "doc_id",
@@ -106,8 +216,8 @@ def repeated_bytes(docs: DataFrame, length: int = 100, piece: int = 24, id_col:
     overlap. Earlier means in a document with a smaller id, or before in the same one.
     Documents without such a place are not returned.
 
-    Which anchors repeat is known to the second scan by two filters of ``filter_bits``
-    bits (a power of two). Null and short texts repeat nothing. Rows with a null id are left out.
+    Strings are longer than ``piece``, the size of an anchor, and than a block of 8. ``filter_bits``
+    is a power of two. Null and short texts repeat nothing. Rows with a null id are left out.
     Rows that repeat an id are taken for one document.
     """
     limit_batches()
@@ -115,61 +225,43 @@ def repeated_bytes(docs: DataFrame, length: int = 100, piece: int = 24, id_col:
         F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text")).where(
         F.octet_length("text") >= length)
 
-    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found: list[list[np.ndarray]] = [[], []]
-            for text in batch.column(0):
-                for _, s in stretches(text.as_py(), length, piece):
-                    found[0].append(s.anchors)
-                    found[1].append(s.runs())
-            if found[0]:
-                yield _table(found, ["anchor", "run"])
-
-    counted = materialize(
-        rows.select("text").mapInArrow(anchors, "anchor bigint, run bigint").groupBy("anchor")
-            .agg(F.count("*").alias("n"), F.min("run").alias("low"), F.max("run").alias("high"))
-            .where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("differ")), "anchors")
-    filters = docs.sparkSession.sparkContext.broadcast(tuple(
-        build_filter(counted.where(F.col("differ") == differ), "anchor", filter_bits) for differ in (False, True)))
+    def cut_text(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Units]]:
+        return document_runs(batch, length, piece)
 
-    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        same, differ = (np.frombuffer(f, dtype=np.uint8) for f in filters.value)
+    def cut_run(batch: pa.RecordBatch) -> Iterator[tuple[Hasher, Units]]:
+        return blocks(batch, length, _BLOCK)
 
-        def hit(key_filter: np.ndarray, keys: np.ndarray) -> np.ndarray:
-            slot = keys & np.uint64(filter_bits - 1)
-            return (key_filter[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
+    whole_runs, run_differs = compare_units(rows, cut_text, filter_bits)
 
+    def differing_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for data, u in cut_text(batch):
+                wanted = run_differs(u)
+                place, size = u.place[wanted], u.size[wanted]
+                texts = [data[a:b].tobytes() for a, b in zip(place.tolist(), (place + size).tolist())]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(u.id[wanted]), pa.array(u.start[wanted]), pa.array(u.anchor[wanted] - place),
+                     pa.array(texts, pa.binary())], names=["id", "start", "anchor", "text"])
+
+    cut_runs = materialize(rows.mapInArrow(
+        differing_runs, "id bigint, start bigint, anchor bigint, text binary"), "runs")
+    whole_blocks, block_differs = compare_units(cut_runs, cut_run, filter_bits)
+
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: list[list[np.ndarray]] = [[], [], [], []]
-            held = 0
-            for number, text in zip(*batch.columns):
-                for offset, s in stretches(text.as_py(), length, piece):
-                    single = hit(differ, s.anchors)
-                    whole = hit(same, s.anchors) & ~single
-                    first, n = s.starts[single], s.counts[single]
-                    # All strings of the runs to be compared one by one.
-                    each = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
-                    start = np.concatenate([s.starts[whole], each])
-                    size = np.concatenate([s.counts[whole], np.ones_like(each)]) + length - 1
-                    found[0].append(s.hashes(start, size).view(np.int64))
-                    found[1].append(np.full(len(start), number.as_py(), dtype=np.int64))
-                    found[2].append(start + offset)
-                    found[3].append(size)
-                    held += len(start)
-                if held > 500_000:
-                    yield _table(found, ["key", "id", "start", "size"])
-                    found, held = [[], [], [], []], 0
-            if held:
-                yield _table(found, ["key", "id", "start", "size"])
-
-    places = materialize(rows.select("id", "text").mapInArrow(
-        candidates, "key bigint, id bigint, start bigint, size bigint"), "places")
-    firsts = (places.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("id", "start")).alias("first"))
-                    .where("n > 1").select("key", "first"))
-    return (places.join(firsts, "key").where(F.struct("id", "start") > F.col("first"))
-                  .groupBy("id").agg(F.collect_list(F.struct("start", "size")).alias("place"))
-                  .select(F.col("id").alias(id_col), F.col("place.start").alias("starts"),
-                          F.col("place.size").alias("sizes")))
+            for hasher, u in cut_run(batch):
+                wanted = block_differs(u)
+                n = u.size[wanted] - length + 1
+                inside = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+                yield _table([(hasher.at(np.repeat(u.place[wanted], n) + inside, length), np.repeat(u.id[wanted], n),
+                               np.repeat(u.start[wanted], n) + inside)], ["key", "id", "start"])
+
+    singles = materialize(cut_runs.mapInArrow(strings, "key bigint, id bigint, start bigint"), "strings")
+    repeats = whole_runs.unionByName(whole_blocks).unionByName(
+        _later(singles).where("later").select("id", "start", F.lit(length).cast("long").alias("size")))
+    return (repeats.groupBy("id").agg(F.collect_list(F.struct("start", "size")).alias("place"))
+                   .select(F.col("id").alias(id_col), F.col("place.start").alias("starts"),
+                           F.col("place.size").alias("sizes")))
 
 
 def without_repeats(docs: DataFrame, length: int = 100, id_col: str = "doc_id",
