@@ -235,13 +235,14 @@ def repeated_bytes(docs: DataFrame, length: int = 100, piece: int = 24, id_col:
 
     def differing_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            found, texts = [], []
             for data, u in cut_text(batch):
                 wanted = run_differs(u)
                 place, size = u.place[wanted], u.size[wanted]
-                texts = [data[a:b].tobytes() for a, b in zip(place.tolist(), (place + size).tolist())]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(u.id[wanted]), pa.array(u.start[wanted]), pa.array(u.anchor[wanted] - place),
-                     pa.array(texts, pa.binary())], names=["id", "start", "anchor", "text"])
+                found.append((u.id[wanted], u.start[wanted], u.anchor[wanted] - place))
+                texts += [data[a:b].tobytes() for a, b in zip(place.tolist(), (place + size).tolist())]
+            if texts:
+                yield _table(found, ["id", "start", "anchor"]).append_column("text", pa.array(texts, pa.binary()))
 
     cut_runs = materialize(rows.mapInArrow(
         differing_runs, "id bigint, start bigint, anchor bigint, text binary"), "runs")
