@@ -159,9 +159,17 @@ def _table(rows: list[tuple[np.ndarray, ...]], names: list[str]) -> pa.RecordBat
 
 
 def _later(places: DataFrame) -> DataFrame:
-    """``places`` with ``later``: whether the same ``key`` has an earlier place."""
-    firsts = places.groupBy("key").agg(F.min(F.struct("id", "start")).alias("first"))
-    return places.join(firsts, "key").withColumn("later", F.struct("id", "start") > F.col("first")).drop("first")
+    """``places`` with ``later``: whether the same ``key`` has an earlier place.
+
+    A key that holds over a thousandth of all rows is looked up without moving them. There
+    are fewer than a thousand such keys, so they can be sent to every task.
+    """
+    firsts = places.groupBy("key").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n"))
+    common = F.col("n") > places.count() / 1000
+    hot = F.broadcast(firsts.where(common))
+    others = places.join(hot.select("key"), "key", "left_anti").join(firsts.where(~common), "key")
+    return (places.join(hot, "key").unionByName(others)
+                  .withColumn("later", F.struct("id", "start") > F.col("first")).drop("first", "n"))
 
 
 def compare_units(rows: DataFrame, cut: Callable[[pa.RecordBatch], Iterator[tuple[object, Units]]],
