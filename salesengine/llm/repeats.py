@@ -158,7 +158,7 @@ def _table(rows: list[tuple[np.ndarray, ...]], names: list[str]) -> pa.RecordBat
         [pa.array(c.view(np.int64) if c.dtype == np.uint64 else c) for c in columns], names=names)
 
 
-def _later(places: DataFrame) -> DataFrame:
+def mark_later(places: DataFrame) -> DataFrame:
     """``places`` with ``later``: whether the same ``key`` has an earlier place.
 
     A key that holds over a thousandth of all rows is looked up without moving them. There
@@ -206,7 +206,7 @@ def compare_units(rows: DataFrame, cut: Callable[[pa.RecordBatch], Iterator[tupl
     places = materialize(rows.mapInArrow(
         candidates, "key bigint, id bigint, start bigint, size bigint, differ boolean"), "places")
     mark = F.col("key").bitwiseXOR(F.col("id")).bitwiseXOR(F.shiftleft("start", 7))
-    compared = materialize(_later(places).where("later OR differ").select(
+    compared = materialize(mark_later(places).where("later OR differ").select(
         "id", "start", "size", F.when(~F.col("later"), mark).alias("mark")), "compared")
     undecided = context.broadcast(build_filter(compared, "mark", filter_bits))
 
@@ -267,7 +267,7 @@ def repeated_bytes(docs: DataFrame, length: int = 100, piece: int = 24, id_col:
 
     singles = materialize(cut_runs.mapInArrow(strings, "key bigint, id bigint, start bigint"), "strings")
     repeats = whole_runs.unionByName(whole_blocks).unionByName(
-        _later(singles).where("later").select("id", "start", F.lit(length).cast("long").alias("size")))
+        mark_later(singles).where("later").select("id", "start", F.lit(length).cast("long").alias("size")))
     return (repeats.groupBy("id").agg(F.collect_list(F.struct("start", "size")).alias("place"))
                    .select(F.col("id").alias(id_col), F.col("place.start").alias("starts"),
                            F.col("place.size").alias("sizes")))

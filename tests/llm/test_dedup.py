@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from salesengine.llm.components import connected_components
 from salesengine.llm.exact_dedup import duplicate_groups
-from salesengine.llm.repeats import repeated_bytes, without_repeats
+from salesengine.llm.repeats import mark_later, repeated_bytes, without_repeats
 from salesengine.llm.simhash import fingerprint, near_duplicates, near_links
 from tests.llm.builders import ODD, documents, words
 
@@ -103,6 +103,13 @@ def test_repeats_equal_brute_force(spark):
     assert got[2].n_spans == 1
 
 
+def test_later_places_of_common_and_rare_keys(spark):
+    # Key 0 has a third of all rows; the others have two each.
+    places = spark.range(6000).selectExpr("IF(id % 3 = 0, 0, 1 + id DIV 3) AS key", "id", "id % 7 AS start")
+    got = {r.id: r.later for r in mark_later(places).collect()}
+    assert got == {i: i > 0 if i % 3 == 0 else i % 3 == 2 for i in range(6000)}
+
+
 def test_repeats_of_no_rows_and_without_an_id(spark):
     assert repeated_bytes(documents(spark, [])).count() == 0
     rows = documents(spark, [(None, words(1, 60)), (3, words(1, 60))])
