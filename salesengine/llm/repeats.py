@@ -24,6 +24,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -78,6 +79,20 @@ class Hasher:
                       + np.asarray(size).astype(np.uint64))
 
 
+class Comparison(NamedTuple):
+    """What comparing units gave: places with an earlier equal, and which units to cut further."""
+
+    repeats: DataFrame
+    # Decides in tasks. It reads the filters, so they stay until the cut units are stored.
+    further: Callable[[Units], np.ndarray]
+    filters: list[Broadcast]
+
+    def release(self) -> None:
+        """Free the filters, of which every executor keeps a copy on its disk."""
+        for sent in self.filters:
+            sent.destroy()
+
+
 class Units(NamedTuple):
     """Neighbouring strings: hashes of core and whole, and the bytes from the first to the last one's end."""
 
@@ -173,12 +188,11 @@ def mark_later(places: DataFrame) -> DataFrame:
 
 
 def compare_units(rows: DataFrame, cut: Callable[[pa.RecordBatch], Iterator[tuple[object, Units]]],
-                  filter_bits: int) -> tuple[DataFrame, Callable[[Units], np.ndarray]]:
+                  filter_bits: int) -> Comparison:
     """Compares the units into which ``cut`` divides ``rows``.
 
-    Returns the places (``id``, ``start``, ``size``) of units with an earlier equal, and a
-    test, for use in tasks, of which units must be cut further. What the tasks have to know
-    of other rows are filters of ``filter_bits`` bits; a false hit costs a needless comparison.
+    Places are given as ``id``, ``start`` and ``size``. What the tasks have to know of other
+    rows are filters of ``filter_bits`` bits; a false hit costs a needless comparison.
     """
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -213,7 +227,7 @@ def compare_units(rows: DataFrame, cut: Callable[[pa.RecordBatch], Iterator[tupl
     def further(u: Units) -> np.ndarray:
         return _hits(shared.value[1], u.core) & _hits(undecided.value, u.mark())
 
-    return compared.where("mark IS NULL").select("id", "start", "size"), further
+    return Comparison(compared.where("mark IS NULL").select("id", "start", "size"), further, [shared, undecided])
 
 
 def repeated_bytes(docs: DataFrame, length: int = 100, piece: int = 24, id_col: str = "doc_id",
@@ -239,7 +253,9 @@ def repeated_bytes(docs: DataFrame, length: int = 100, piece: int = 24, id_col:
     def cut_run(batch: pa.RecordBatch) -> Iterator[tuple[Hasher, Units]]:
         return blocks(batch, length, _BLOCK)
 
-    whole_runs, run_differs = compare_units(rows, cut_text, filter_bits)
+    whole_runs = compare_units(rows, cut_text, filter_bits)
+
+    run_differs = whole_runs.further
 
     def differing_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -254,7 +270,9 @@ def repeated_bytes(docs: DataFrame, length: int = 100, piece: int = 24, id_col:
 
     cut_runs = materialize(rows.mapInArrow(
         differing_runs, "id bigint, start bigint, anchor bigint, text binary"), "runs")
-    whole_blocks, block_differs = compare_units(cut_runs, cut_run, filter_bits)
+    whole_runs.release()
+    whole_blocks = compare_units(cut_runs, cut_run, filter_bits)
+    block_differs = whole_blocks.further
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -266,7 +284,8 @@ def repeated_bytes(docs: DataFrame, length: int = 100, piece: int = 24, id_col:
                                np.repeat(u.start[wanted], n) + inside)], ["key", "id", "start"])
 
     singles = materialize(cut_runs.mapInArrow(strings, "key bigint, id bigint, start bigint"), "strings")
-    repeats = whole_runs.unionByName(whole_blocks).unionByName(
+    whole_blocks.release()
+    repeats = whole_runs.repeats.unionByName(whole_blocks.repeats).unionByName(
         mark_later(singles).where("later").select("id", "start", F.lit(length).cast("long").alias("size")))
     return (repeats.groupBy("id").agg(F.collect_list(F.struct("start", "size")).alias("place"))
                    .select(F.col("id").alias(id_col), F.col("place.start").alias("starts"),
