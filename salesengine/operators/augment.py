@@ -149,12 +149,12 @@ def shift_dates(df: DataFrame, column: str = "date", low_days: int = 0, high_day
 
 def apply_factors(sales: DataFrame, seasons: DataFrame, regions: DataFrame, years: DataFrame,
                   column: str = "units_sold", minimum: float = 5,
-                  out: str = "adjusted_units") -> DataFrame:
+                  out: str = "adjusted_units", reps: DataFrame | None = None) -> DataFrame:
     """units x season x region factor x year factor, truncated toward zero, at least ``minimum``.
 
-    The factor tables are small (classes x months, regions, years); each is
-    broadcast after its size is checked. Null when units or any factor is
-    missing.
+    ``reps`` (``rep_name``, ``factor``) optionally adds a factor per rep, such as
+    a tier; a rep that it does not list has factor 1. Null when units or any
+    other factor is missing.
     """
     season = (seasons.dropDuplicates(["drug_class", "month"])
               .select("drug_class", "month", F.col("factor").alias("_season")))
@@ -163,6 +163,9 @@ def apply_factors(sales: DataFrame, seasons: DataFrame, regions: DataFrame, year
     joined = lookup_join(lookup_join(lookup_join(sales, season, ["drug_class", "month"]),
                                      region, ["region"]), year, ["year"])
     scaled = F.col(column) * F.col("_season") * F.col("_region") * F.col("_year")
+    if reps is not None:
+        joined = lookup_join(joined, reps.select("rep_name", F.col("factor").alias("_rep")), ["rep_name"])
+        scaled = scaled * F.coalesce("_rep", F.lit(1.0))
     whole = F.when(scaled >= 0, F.floor(scaled)).otherwise(F.ceil(scaled)).cast("double")
     adjusted = F.when(scaled.isNotNull(), F.greatest(F.lit(float(minimum)), whole))
     return joined.select("sale_id", "loaded_at", column, adjusted.alias(out))

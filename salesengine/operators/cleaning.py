@@ -176,19 +176,17 @@ def validate_clean(clean: DataFrame) -> DataFrame:
 
 def validate_breakdown(clean: DataFrame) -> DataFrame:
     """Clean rows and revenue per year (by year) and per region (by revenue, descending)."""
-    def per(dim):
-        return (clean.groupBy(dim)
-                .agg(F.count(F.lit(1)).alias("rows"), money_sum("revenue").alias("_revenue"))
-                .select(F.lit(dim).alias("dimension"), F.col(dim).cast("string").alias("value"),
-                        "rows", as_double("_revenue").alias("revenue"),
-                        F.col(dim).cast("string").alias("_name"),
-                        (F.col(dim).cast("long") if dim == "year" else F.lit(None).cast("long"))
-                        .alias("_year")))
-    both = per("year").unionByName(per("region"))
-    return (both.orderBy(F.when(F.col("dimension") == "year", 0).otherwise(1),
-                         F.asc_nulls_first("_year"), F.desc_nulls_last("revenue"),
-                         F.asc_nulls_first("_name"))
-            .drop("_name", "_year"))
+    # The rows are read once; both dimensions are summed from their combinations.
+    sums = clean.groupBy("year", "region").agg(F.count(F.lit(1)).alias("_rows"), money_sum("revenue").alias("_sum"))
+    both = sums.groupingSets([["year"], ["region"]], "year", "region").agg(
+        F.grouping("year").alias("_by_region"), F.sum("_rows").alias("rows"), F.sum("_sum").alias("_revenue"))
+    by_year = F.col("_by_region") == 0
+    return (both.select(F.when(by_year, "year").otherwise("region").alias("dimension"),
+                        F.when(by_year, F.col("year").cast("string")).otherwise(F.col("region")).alias("value"),
+                        "rows", as_double("_revenue").alias("revenue"), "_by_region", "year")
+            .orderBy("_by_region", F.asc_nulls_first("year"), F.desc_nulls_last("revenue"),
+                     F.asc_nulls_first("value"))
+            .drop("_by_region", "year"))
 
 
 AUDIT_METRICS = ["rows", "missing_cells", "duplicate_rows", "unit_outliers"]
@@ -202,12 +200,16 @@ def missing_cells(df: DataFrame) -> DataFrame:
 
 def audit_counts(df: DataFrame) -> DataFrame:
     """Rows, missing cells, surplus copies and unit outliers of a table, as one row."""
-    basic = missing_cells(df)
-    distinct = df.select(*BUSINESS_COLUMNS).distinct().agg(F.count(F.lit(1)).alias("_distinct"))
+    # Copies and missing cells come from one pass over the distinct rows.
+    nulls = sum((F.col(c).isNull().cast("long") for c in BUSINESS_COLUMNS), F.lit(0))
+    basic = df.groupBy(*BUSINESS_COLUMNS).agg(F.count(F.lit(1)).alias("_copies")).agg(
+        F.coalesce(F.sum("_copies"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum(F.col("_copies") * nulls), F.lit(0)).alias("missing_cells"),
+        F.count(F.lit(1)).alias("_distinct"))
     fences = iqr_fences(df, ["units_sold"])
     outliers = count_outside(df, fences, ["units_sold"]).agg(
         F.coalesce(F.sum("outliers"), F.lit(0)).cast("long").alias("unit_outliers"))
-    return (basic.crossJoin(distinct).crossJoin(outliers)
+    return (basic.crossJoin(outliers)
             .select("rows", "missing_cells",
                     (F.col("rows") - F.col("_distinct")).alias("duplicate_rows"),
                     "unit_outliers"))

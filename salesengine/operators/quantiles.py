@@ -1,11 +1,11 @@
 """Exact quantiles with linear interpolation, computed without one big task.
 
-The usual exact percentile keeps every value of a group in one buffer. Here
-the rows are first reduced to distinct values with their counts (a partial
-aggregate, so a group of copies costs one row per task). The rank of every
-distinct value is then a running sum of counts in value order, taken in two
-levels: within equal-width value buckets, plus the total of the buckets below.
-No step sorts a whole group in one task, and a hot value is a single row.
+The usual exact percentile keeps every value of a group in one buffer. Here a
+sketch first brackets each wanted rank closely. One pass counts the values
+between the brackets, which shows exactly where each rank lies, and only the
+values there are ordered. A poor sketch makes that part larger, never the
+result wrong. Equal values are counted before they move, so a hot value is a
+single row.
 
 For probability p over n values, h = (n - 1) p; the result is the value of
 rank floor(h) when h is whole, else (ceil(h) - h) x lower + (h - floor(h)) x
@@ -20,18 +20,30 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesengine.operators.joins import null_safe_join
-from salesengine.session import store_small
+from salesengine.session import materialize, store_small
 
-BUCKETS = 1024
+# The sketch misses a rank by at most one part in this many.
+ACCURACY = 10_000
 
 
 def _clean_value(c: Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
+def _ranks(p: float) -> tuple[Column, Column, Column]:
+    """The position of probability ``p`` among ``n`` values, and the ranks below and above it."""
+    h = (F.col("n") - 1).cast("double") * F.lit(float(p))
+    return h, F.floor(h), F.ceil(h)
+
+
+def _part_of(rank: Column) -> Column:
+    """The part that holds a rank, from the number of values below each part."""
+    return F.size(F.filter("_below", lambda below: below <= rank)) - 1
+
+
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
                     by: Sequence[str] = (), names: Sequence[str] | None = None,
-                    buckets: int = BUCKETS, stored: bool = True) -> DataFrame:
+                    accuracy: int = ACCURACY, stored: bool = True) -> DataFrame:
     """One row per group of ``by`` with one column per probability.
 
     Nulls and NaN are skipped; groups without any value are absent. Also
@@ -43,47 +55,36 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
     names = list(names) if names else [f"q{i}" for i in range(len(probs))]
     v = _clean_value(F.col(value).cast("double"))
     values = df.select(*by, v.alias("_v")).where(F.col("_v").isNotNull())
-    counts = values.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    stats = counts.groupBy(*by).agg(
-        F.sum("_c").alias("n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi"))
-
-    span = F.col("_hi") - F.col("_lo")
-    bucket = F.when(
-        span > 0,
-        F.least(F.floor((F.col("_v") - F.col("_lo")) / span * F.lit(float(buckets))),
-                F.lit(buckets - 1)),
-    ).otherwise(F.lit(0)).cast("int")
-    placed = null_safe_join(counts, stats, by).withColumn("_b", bucket)
-
-    in_bucket = Window.partitionBy(*by, "_b").orderBy("_v").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    placed = placed.withColumn("_cum_in_bucket", F.sum("_c").over(in_bucket))
 
-    totals = placed.groupBy(*by, "_b").agg(F.sum("_c").alias("_bucket_n"))
-    below = Window.partitionBy(*by).orderBy("_b").rowsBetween(
+    shares = sorted({min(max(p + side * 2 / accuracy, 0.0), 1.0) for p in probs for side in (-1, 1)})
+    cuts = materialize(values.groupBy(*by).agg(F.percentile_approx("_v", shares, accuracy).alias("_cuts")), "cuts")
+    # Part i holds the values above i of the cuts.
+    part = sum(((F.col("_v") > F.col("_cuts")[i]).cast("int") for i in range(len(shares))), F.lit(0))
+
+    upto = [F.count_if(part <= i) for i in range(len(shares))]
+    counted = null_safe_join(values, cuts, by).groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n"), F.first("_cuts").alias("_cuts"),
+        F.array(F.lit(0).cast("long"), *upto).alias("_below"))
+    wanted = [_part_of(rank) for p in probs for rank in _ranks(p)[1:]]
+    counted = materialize(counted.withColumn("_parts", F.array(*wanted)), "counted")
+
+    near = (null_safe_join(values, counted, by).withColumn("_part", part)
+            .where(F.array_contains("_parts", F.col("_part")))
+            .withColumn("_before", F.col("_below")[F.col("_part")])
+            .groupBy(*by, "n", "_part", "_before", "_v").agg(F.count(F.lit(1)).alias("_c")))
+    in_part = Window.partitionBy(*by, "n", "_part", "_before").orderBy("_v").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    offsets = totals.select(*by, "_b", (F.sum("_bucket_n").over(below) - F.col("_bucket_n"))
-                            .alias("_offset"))
-    ranked = null_safe_join(placed, offsets, by + ["_b"])
-    cum = F.col("_offset") + F.col("_cum_in_bucket")  # values <= _v
+    ranked = near.withColumn("_upto", F.col("_before") + F.sum("_c").over(in_part))
 
-    aggs = []
-    for i, p in enumerate(probs):
-        h = (F.col("n") - 1).cast("double") * F.lit(float(p))
-        lower_rank, upper_rank = F.floor(h), F.ceil(h)
-        aggs.append(F.min(F.when(cum > lower_rank, F.col("_v"))).alias(f"_lo{i}"))
-        aggs.append(F.min(F.when(cum > upper_rank, F.col("_v"))).alias(f"_hi{i}"))
-    picked = ranked.groupBy(*by, "n").agg(*aggs)
-
-    outs = []
+    aggs, outs = [], []
     for i, (p, name) in enumerate(zip(probs, names)):
-        h = (F.col("n") - 1).cast("double") * F.lit(float(p))
-        lower_rank, upper_rank = F.floor(h), F.ceil(h)
+        h, lower_rank, upper_rank = _ranks(p)
+        aggs.append(F.min(F.when(F.col("_upto") > lower_rank, F.col("_v"))).alias(f"_lo{i}"))
+        aggs.append(F.min(F.when(F.col("_upto") > upper_rank, F.col("_v"))).alias(f"_hi{i}"))
         lo, hi = F.col(f"_lo{i}"), F.col(f"_hi{i}")
-        q = F.when(upper_rank == lower_rank, lo).otherwise(
-            (upper_rank - h) * lo + (h - lower_rank) * hi)
-        outs.append(q.alias(name))
-    result = picked.select(*by, "n", *outs)
+        outs.append(F.when(upper_rank == lower_rank, lo).otherwise(
+            (upper_rank - h) * lo + (h - lower_rank) * hi).alias(name))
+    result = ranked.groupBy(*by, "n").agg(*aggs).select(*by, "n", *outs)
     return store_small(result) if stored else result
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from salesengine.operators import analytics, approx, augment, cleaning, profiling, reports
 from salesengine.plans import pipelines
-from salesengine.session import run_dir
+from salesengine.session import materialize, run_dir
 from salesengine.sources import io
 from salesengine.sources.tables import feed, read_table, sales, table_path
 
@@ -201,7 +201,7 @@ def validate_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before and after counts of the cleaning."""
     raw = sales(spark, data_dir)
-    return cleaning.cleaning_audit(raw, cleaning.clean_sales(raw))
+    return cleaning.cleaning_audit(raw, materialize(cleaning.clean_sales(raw), "clean_sales"))
 
 
 def assign_tiers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,11 +61,14 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     Used where a result feeds several later steps: the plan downstream starts
     from stored files instead of repeating the lineage, the stored table has
     size statistics for join planning, and a lost executor costs a re-read
-    rather than a recomputation. The input is computed once.
+    rather than a recomputation. The input is computed once. The table is
+    removed when the session's process ends.
     """
     spark = df.sparkSession
     path = run_dir(spark, name)
     df.write.mode("errorifexists").parquet(path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
     return spark.read.parquet(path)
 
 

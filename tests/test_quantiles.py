@@ -34,8 +34,8 @@ def test_matches_numpy_and_spark_percentile(spark):
 
 def test_partitioning_does_not_change_the_result(spark):
     df = _frame(spark)
-    a = exact_quantiles(df, "v", [0.25, 0.75], by=["g"], buckets=7).orderBy("g").collect()
-    b = exact_quantiles(df.repartition(13, "v"), "v", [0.25, 0.75], by=["g"], buckets=1024).orderBy("g").collect()
+    a = exact_quantiles(df, "v", [0.25, 0.75], by=["g"], accuracy=7).orderBy("g").collect()
+    b = exact_quantiles(df.repartition(13, "v"), "v", [0.25, 0.75], by=["g"]).orderBy("g").collect()
     assert a == b
 
 
@@ -45,3 +45,12 @@ def test_small_cases(spark):
     assert (row.q0, row.q1, row.n) == (1.75, 5.5, 4)
     one = exact_quantiles(spark.createDataFrame([(3.0,)], "v double"), "v", [0.5]).first()
     assert one.q0 == 3.0
+
+
+def test_one_far_value_and_signs(spark):
+    values = [-5.5, -1.0, 0.0, *(i / 100 for i in range(3000)), 1e12]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    for accuracy in (2, 100, 10_000):
+        row = exact_quantiles(df, "v", [0.0, 0.25, 0.5, 0.999, 1.0], accuracy=accuracy).first()
+        assert [*row][1:] == df.agg(F.percentile("v", [0.0, 0.25, 0.5, 0.999, 1.0])).first()[0]
+    assert exact_quantiles(df.where("v > 1e13"), "v", [0.5]).count() == 0
