@@ -129,7 +129,8 @@ def winsorize_iqr(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> Data
 def clean_distinct(distinct: DataFrame) -> DataFrame:
     """Steps 2 to 5 of the cleaning on rows that are already distinct and typed."""
     filled = impute_medians(distinct)
-    rounded = recompute_revenue(filled)
+    # Finding the fences reads the rows several times.
+    rounded = materialize(recompute_revenue(filled), "rounded_sales")
     capped = winsorize_iqr(rounded, ["units_sold"])
     return recompute_revenue(capped, round_inputs=False).select(*BUSINESS_COLUMNS)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesengine.operators import analytics, approx, augment, cleaning, profiling, reports
+from salesengine.operators import analytics, approx, augment, cleaning, planning, profiling, reports
 from salesengine.plans import pipelines
 from salesengine.session import materialize, run_dir
 from salesengine.sources import io
@@ -315,3 +315,46 @@ def assign_rep_within_region(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_batch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load batch: stored, late and replayed rows, export rows and rejects."""
     return profiling.load_batch_health(sales(spark, data_dir), feed(spark, data_dir))
+
+
+def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean sale rows that have revenue, stored for the views built from them."""
+    return materialize(cleaning.clean_sales(sales(spark, data_dir)).where("revenue IS NOT NULL"), "clean_sales")
+
+
+def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next year's revenue per region and drug from the trend of past years."""
+    return planning.revenue_forecast(clean_sales(spark, data_dir))
+
+
+def growth_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each drug's yearly revenue change by volume and by price."""
+    return planning.growth_drivers(clean_sales(spark, data_dir))
+
+
+def market_share_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly share of each drug within its class and region, and that of a year earlier."""
+    return planning.market_share_trend(clean_sales(spark, data_dir))
+
+
+def territory_headcount(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per rep in each territory and the headcount that would follow revenue."""
+    return planning.territory_headcount(clean_sales(spark, data_dir), read_table(spark, data_dir, "rep_roster"),
+                                        read_table(spark, data_dir, "territories"))
+
+
+def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals by year, region and drug class with every subtotal."""
+    return planning.dashboard_cube(clean_sales(spark, data_dir))
+
+
+def target_by_tier_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of reps per tier who meet their target."""
+    return planning.target_by_tier(analytics.rep_performance(sales(spark, data_dir)),
+                                   read_table(spark, data_dir, "rep_roster"))
+
+
+def merge_feed_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored sales brought up to date with the text export, in a new table under the work folder."""
+    return pipelines.merge_feed_into_store(spark, sales(spark, data_dir), table_path(data_dir, "rx_feed"),
+                                           run_dir(spark, "merge_feed_into_store"))
