@@ -71,3 +71,20 @@ def test_fault_rates_keep_every_row(spark):
     n = out.count()
     assert abs((n - 100_000) / 100_000 - 0.002) < 0.001
     assert abs(out.where(F.col("units_sold").isNull()).count() / 100_000 - 0.004) < 0.001
+
+
+def test_factor_per_rep(spark):
+    rows = sales_frame(spark, [sale("1", rep_name="A", units_sold=100.0), sale("2", rep_name="B", units_sold=100.0)])
+    rows = rows.withColumn("loaded_at", F.lit(None).cast("timestamp"))
+    ones = [rows.select(*keys, F.lit(1.0).alias("factor")).distinct()
+            for keys in (["drug_class", "month"], ["region"], ["year"])]
+    reps = spark.createDataFrame([("A", 1.5)], "rep_name string, factor double")
+    got = {r.sale_id: r.adjusted_units for r in augment.apply_factors(rows, *ones, reps=reps).collect()}
+    assert got == {"1": 150.0, "2": 100.0}
+
+
+def test_normal_noise_has_its_mean_and_spread(spark):
+    rows = spark.range(20_000).selectExpr("string(id) AS sale_id", "timestamp(NULL) AS loaded_at", "100D AS revenue")
+    mean, spread = augment.add_noise(rows, low=1.0, high=0.1, dist="normal").agg(
+        F.avg("noise"), F.stddev("noise")).first()
+    assert abs(mean - 1.0) < 0.005 and abs(spread - 0.1) < 0.005
