@@ -15,14 +15,27 @@ from salesengine.session import materialize, run_dir
 from salesengine.sources.tables import read_table
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the ids of ``dropped``. Rows with a null id always stay.
+# Tells rows apart that share a document id or have none.
+ROW_KEY = "__row_key"
 
-    The ids are stored first, so that Spark knows their size and sends them to the
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique ``ROW_KEY``, stored so that every scan finds the same keys."""
+    return materialize(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), "keyed")
+
+
+def _ranked(keyed: DataFrame) -> DataFrame:
+    """``keyed`` with ``__row``, which orders rows by document id, nulls last, and then by key."""
+    return keyed.withColumn("__row", F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW_KEY))
+
+
+def _without(keyed: DataFrame, dropped: DataFrame, columns: list[str]) -> DataFrame:
+    """The given columns of ``keyed`` without the rows whose key is in ``dropped``.
+
+    The keys are stored first, so that Spark knows their size and sends them to the
     documents, rather than moving all texts, whenever they are few enough.
     """
-    return docs.join(materialize(dropped.select("doc_id").distinct(), "dropped"), "doc_id", "left_anti").select(
-        *docs.columns)
+    return keyed.join(materialize(dropped.distinct(), "dropped"), ROW_KEY, "left_anti").select(*columns)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -32,19 +45,24 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of equal texts."""
-    return _without(docs, exact_dedup.duplicate_groups(docs).where("NOT kept"))
+    """One row of each group of equal texts."""
+    keyed = _keyed(docs)
+    groups = exact_dedup.duplicate_groups(_ranked(keyed), id_col="__row")
+    return _without(keyed, groups.where("NOT kept").select(f"__row.{ROW_KEY}"), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_distance=3)
-    return _without(docs, groups.where("doc_id <> component_id"))
+    """One row, that with the smallest document id, of each group of near duplicates."""
+    keyed = _keyed(docs)
+    groups = simhash.near_duplicates(_ranked(keyed), shingle_words=3, max_distance=3, id_col="__row")
+    return _without(keyed, groups.where("__row <> component_id").select(f"__row.{ROW_KEY}"), docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that contain no benchmark item."""
-    return _without(docs, decontaminate.contained_items(docs, read_table(spark, data_dir, "benchmark")))
+    """Rows that contain no benchmark item."""
+    keyed = _keyed(docs)
+    found = decontaminate.contained_items(keyed, read_table(spark, data_dir, "benchmark"), doc_id=ROW_KEY)
+    return _without(keyed, found.select(ROW_KEY), docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -59,7 +59,7 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     marked = mark_hits(docs, F.xxhash64(size, prefix), survivors, filter_bits, "__shared")
     rows = marked.select(F.col(id_col).alias("id"), order.alias("order"),
                        # A text that left the rounds early is a group of its own.
-                       F.coalesce(full_hash, F.concat_ws(" ", F.lit("row"), F.col(id_col))).alias("group"),
+                       F.coalesce(full_hash, F.concat(F.lit("row "), F.xxhash64(id_col).cast("string"))).alias("group"),
                        *[value.alias(f"extra_{name}") for name, value in (extra or {}).items()])
     groups = (rows.where(~F.col("group").startswith("row"))
                   .groupBy("group").agg(F.min("order").alias("first"), F.count("*").alias("n")))
