@@ -1,8 +1,10 @@
 """License detection by ordered signature rules.
 
 Every license of a table gives one regular expression per way of naming it: an
-SPDX tag, a grant ("licensed under the ..."), its title, or the name alone. A
-rule only runs on texts that hold its keyword. Detections are taken in order of
+SPDX tag, a grant ("licensed under the ..."), its title, or the name alone. Further
+rules know characteristic sentences of the license texts, which often stand without
+a name, declarations such as "license: MIT", and bare SPDX identifiers. A rule only
+runs on texts that hold its keyword. Detections are taken in order of
 priority, the surest way of naming first and then the longest; one that lies
 inside a detection already taken is suppressed, so "affero general public
 license" is not also a plain GPL.
@@ -125,6 +127,75 @@ FORMS = (
 # Names that are everyday words count only within a longer form.
 PLAIN_WORDS = {"mit", "apache", "isc", "bsd"}
 
+# Characteristic sentences of license texts, in lower-case words with single spaces. Where
+# one continues another, the longer one counts.
+SENTENCES = """
+0bsd         | permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted the software is provided
+apache       | each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license
+apache       | software distributed under the license is distributed on an as is basis
+apache       | this product includes software developed by the apache software foundation
+artistic     | the intent of this document is to state the conditions under which a package may be copied
+beerware     | as long as you retain this notice you can do whatever you want with this stuff
+blueoak      | each contributor licenses you to do everything with this software that would otherwise infringe
+boost        | permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation
+bsd          | redistribution and use in source and binary forms
+bsd          | redistributions of source code must retain the above copyright notice
+bsd          | redistributions in binary form must reproduce the above copyright notice
+busl         | the right to copy modify create derivative works redistribute and make non production use of the licensed work
+cc0          | the person who associated a work with this deed has dedicated the work to the public domain
+commons-clause | the license does not grant to you the right to sell the software
+elastic      | you may not provide the software to third parties as a hosted or managed service
+fair         | usage of the works is permitted provided that this instrument is retained with the works
+hpnd         | permission to use copy modify and distribute this software and its documentation for any purpose and without fee is hereby granted
+ijg          | this software is based in part on the work of the independent jpeg group
+isc          | permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted
+isc          | permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted
+json         | the software shall be used for good not evil
+mit          | permission is hereby granted free of charge
+mit          | the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software
+ncsa         | permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal with the software
+ofl          | permission is hereby granted free of charge to any person obtaining a copy of the font software
+openssl      | this product includes software developed by the openssl project
+php          | this product includes php software freely available from
+postgresql   | permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted
+unicode      | permission is hereby granted free of charge to any person obtaining a copy of the unicode data files
+unicode      | permission is hereby granted free of charge to any person obtaining a copy of data files and any associated documentation
+unlicense    | this is free and unencumbered software released into the public domain
+unlicense    | anyone is free to copy modify publish use compile sell or distribute this software
+upl          | permission is hereby granted free of charge to any person obtaining a copy of this software associated documentation and or data
+wtfpl        | everyone is permitted to copy and distribute verbatim or modified copies of this license document
+x11          | the name of the x consortium shall not be used in advertising
+zlib         | the origin of this software must not be misrepresented
+zlib         | altered source versions must be plainly marked as such
+"""
+# Identifiers that count without "license" beside them, if written as one word.
+IDENTIFIERS = """
+0bsd         | 0bsd      | 0bsd
+afl          | afl       | afl [123] [012]
+apache       | apache    | apache (?:1 [01]|2 0)
+artistic     | artistic  | artistic [12] 0
+boost        | bsl       | bsl 1 0
+bsd          | bsd       | bsd [1-4] clause
+ecl          | ecl       | ecl [12] 0
+epl          | epl       | epl [12] 0
+gfdl         | gfdl      | gfdl 1 [123]
+mit          | mit       | mit 0
+ms-pl        | ms        | ms pl
+ms-rl        | ms        | ms rl
+odbl         | odbl      | odbl 1 0
+ofl          | ofl       | ofl 1 [01]
+osl          | osl       | osl [123] [01]
+pddl         | pddl      | pddl 1 0
+psf          | psf       | psf 2 0
+upl          | upl       | upl 1 0
+"""
+# How declarations and identifiers are written in the text itself.
+_DECLARED = re.compile(rb"licen[cs]e[\"'*]*\s*[:=].*", re.IGNORECASE | re.DOTALL)
+_ONE_WORD = re.compile(rb"[A-Za-z0-9.-]+")
+_WORD = re.compile(rb"[A-Za-z0-9\x80-\xff]+")
+# A notice that says nothing about the license where a license text grants rights.
+_RESERVED = b" reserved"
+
 # Phrases that always count, wherever their words stand in a row.
 BASE_PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
@@ -135,20 +206,32 @@ class Rule:
     keyword: bytes
     pattern: re.Pattern[bytes]
     confidence: float
+    written: re.Pattern[bytes] | None = None
+    sentence: bool = False
+
+
+def _columns(table: str) -> list[list[str]]:
+    # Bars between alternatives have no space after them, bars between columns do.
+    return [re.split(r"\s+\| +", line.strip()) for line in table.strip().splitlines()]
 
 
 def signature_rules() -> list[Rule]:
     """All rules, highest priority first; within a form in the order of the table."""
-    # Bars between alternatives have no space after them, bars between columns do.
-    table = [re.split(r"\s+\| +", line.strip()) for line in LICENSES.strip().splitlines()]
-    rules = []
+    def rule(label: str, keyword: str, words: str, confidence: float, **more) -> Rule:
+        return Rule(label, f" {keyword}".encode(), re.compile(f"(?<= )(?:{words})(?= )".encode()), confidence, **more)
+
+    table = _columns(LICENSES)
+    rules = [rule(label, words, words, 0.9, sentence=True) for label, words in _columns(SENTENCES)]
+    rules += [rule(label, keyword, f"licen[cs]e (?:{name}|{spdx})", 0.9, written=_DECLARED)
+              for label, keyword, name, spdx in table]
+    rules += [rule(label, keyword, words, 0.8, written=_ONE_WORD) for label, keyword, words in _columns(IDENTIFIERS)]
     for form, confidence in FORMS:
         for label, keyword, name, spdx in table:
             if form == "{name}" and label in PLAIN_WORDS:
                 continue
             words = form.format(name=f"(?:{name})", spdx=f"(?:{spdx})")
             key = "spdx" if "{spdx}" in form else keyword
-            rules.append(Rule(label, f" {key}".encode(), re.compile(f"(?<= )(?:{words})(?= )".encode()), confidence))
+            rules.append(rule(label, key, words, confidence))
     return rules
 
 
@@ -184,14 +267,26 @@ class LicenseScanner:
         if b" license " in joined:
             base = [place(label, m.start(), m.end(), 1.0)
                     for label, pattern in self.base for m in pattern.finditer(joined)]
+        spans: list[tuple[int, int]] = []
+
+        def as_written(rule: Rule, start: int, end: int) -> bool:
+            if rule.written is None:
+                return True
+            if not spans:
+                spans.extend(m.span() for m in _WORD.finditer(text))
+            found = place(rule.label, start, end, rule.confidence)
+            return rule.written.fullmatch(text, spans[found.first][0], spans[found.last][1]) is not None
+
         present = {k for k in self.keywords if k in joined}
         hits = [(-rule.confidence, m.start() - m.end(), rank, m.start(), m.end(), rule)
                 for rank, rule in enumerate(self.rules if present else ()) if rule.keyword in present
-                for m in rule.pattern.finditer(joined)]
+                for m in rule.pattern.finditer(joined) if as_written(rule, m.start(), m.end())]
         taken: list[tuple[int, int, Rule]] = []
         for *_, start, end, rule in sorted(hits, key=lambda hit: hit[:4]):
             if not any(a <= start and end <= b for a, b, _ in taken):
                 taken.append((start, end, rule))
+        if any(rule.sentence for *_, rule in taken):
+            taken = [t for t in taken if t[2].keyword != _RESERVED]
         taken.sort(key=lambda t: t[:2])
         return len(words), base, [place(rule.label, a, b, rule.confidence) for a, b, rule in taken]
 

@@ -22,6 +22,16 @@ from tests.llm.builders import ODD, documents, words
     ("SPDX-License-Identifier: MPL-2.0", ["mpl"]),
     ("Released under the MIT License. Apache License 2.0", ["mit", "apache"]),
     ("an apache helicopter licensed to nobody, mit Lizenz", []),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy", ["mit"]),
+    ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee "
+     "is hereby granted, provided that", ["isc"]),
+    ("Copyright (c) A. All rights reserved.\nRedistribution and use in source and binary forms", ["bsd"]),
+    ("Copyright (c) A. All rights reserved.", ["proprietary"]),
+    ("license: MIT", ["mit"]),
+    ('"license": "ISC"', ["isc"]),
+    ("License: Apache-2.0", ["apache"]),
+    ("BSD-3-Clause", ["bsd"]),
+    ("He lost his license. MIT students run Apache 2.0 servers", []),
 ])
 def test_license_labels(text, labels):
     assert [d.label for d in LicenseScanner().scan(text.encode())[2]] == labels
