@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -22,7 +23,7 @@ from salesengine.sources.tables import read_table
 END = "\r\n\r\n"
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-RECORD = ("page_id bigint, record_type string, target_uri string, payload_bytes bigint, "
+RECORD = ("record_id string, concurrent_to string, page_id bigint, record_type string, target_uri string, payload_bytes bigint, "
           "payload_digest string, refers_to bigint, payload string, fields map<string, string>")
 
 
@@ -141,35 +142,51 @@ def _inflated(data: bytes, step: int = 1 << 20) -> Iterator[bytes]:
 
 
 def _page(name: str | None) -> int | None:
-    parts = (name or "").strip("<>").split(":")
-    return int(parts[2]) if parts[:2] == ["urn", "page"] else None
+    """The page id in a record id that ``write_warc`` made; None for any other."""
+    found = re.fullmatch(r"urn:page:(-?\d+):\w+", name or "")
+    return int(found[1]) if found else None
+
+
+def _http(block: bytes) -> tuple[dict[bytes, bytes], bytes]:
+    """Header fields, in lower case, and payload of a response; other protocols have no header."""
+    if not block.startswith(b"HTTP/"):
+        return {}, block
+    head, _, payload = block.partition(b"\r\n\r\n")
+    parts = (line.lower().partition(b":") for line in head.split(b"\r\n")[1:])
+    return {key.strip(): value.strip() for key, _, value in parts}, payload
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """All records of the archives in a folder; see ``RECORD`` for the columns.
 
-    ``page_id`` is that of the capture a record belongs to, found through
-    ``WARC-Concurrent-To`` for requests and metadata. A response's digest is computed
-    from its payload, and a payload that does not match its header raises ValueError.
+    ``record_id`` and ``concurrent_to`` are the record's identifiers without brackets.
+    ``page_id`` and ``refers_to`` are page ids, and null in archives that ``write_warc``
+    did not write. A response without a length or digest in its headers gets those of its
+    payload. A payload that does not match its SHA-1 raises ValueError, unless it is
+    stored in a transfer encoding, which digests may leave out.
     """
     names = [field.split()[0] for field in RECORD.replace("map<string, string>", "map").split(", ")]
-    types = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.string(),
+    types = [pa.string(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.string(),
              pa.map_(pa.string(), pa.string())]
     schema = pa.schema(list(zip(names, types)))
 
     def row(fields: dict[str, str], block: bytes) -> tuple:
         kind = fields["warc-type"]
-        capture = _page(fields.get("warc-concurrent-to", fields["warc-record-id"]))
+        own, tied, refers = (fields[name].strip("<>") if name in fields else None
+                             for name in ("warc-record-id", "warc-concurrent-to", "warc-refers-to"))
+        start = (own, tied, _page(tied or own), kind, fields.get("warc-target-uri"))
         if kind not in ("response", "revisit"):
-            return (capture, kind, fields.get("warc-target-uri"), None, None, None,
-                    block.decode("utf-8", "replace"), [*fields.items()])
-        head, _, payload = block.partition(b"\r\n\r\n")
-        http = dict(line.lower().split(b": ", 1) for line in head.split(b"\r\n")[1:])
-        digest = fields["warc-payload-digest"].removeprefix("sha1:")
-        if kind == "response" and base64.b32encode(hashlib.sha1(payload).digest()).decode() != digest:
-            raise ValueError(f"damaged payload in {fields['warc-record-id']}")
-        return (capture, kind, fields.get("warc-target-uri"), int(http[b"content-length"]), digest,
-                _page(fields.get("warc-refers-to")), payload.decode("utf-8", "replace"), [*fields.items()])
+            return (*start, None, None, None, block.decode("utf-8", "replace"), [*fields.items()])
+        http, payload = _http(block)
+        digest = fields.get("warc-payload-digest", "").removeprefix("sha1:") or None
+        size = int(http[b"content-length"]) if http.get(b"content-length", b"").isdigit() else None
+        if kind == "response":
+            computed = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+            sha1 = digest is not None and re.fullmatch("[A-Z2-7]{32}", digest)
+            if sha1 and digest != computed and b"transfer-encoding" not in http:
+                raise ValueError(f"damaged payload in {own}")
+            digest, size = digest or computed, len(payload) if size is None else size
+        return (*start, size, digest, _page(refers), payload.decode("utf-8", "replace"), [*fields.items()])
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[tuple] = []
@@ -189,18 +206,24 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def captures(records: DataFrame) -> DataFrame:
-    """One row per capture: ``page_id`` and its ``response``, ``request`` and ``metadata`` records.
+    """One row per capture: ``capture_id``, ``page_id`` and its ``response``, ``request`` and ``metadata`` records.
 
-    The response part also holds revisits. A part that the archives lack is null, and of
-    records written twice one is taken.
+    ``capture_id`` is the identifier that the records of a capture share: one record's own,
+    which the others name in ``WARC-Concurrent-To``. The response part also holds revisits.
+    A part that the archives lack is null, and of records written twice one is taken.
+    Records of other types, such as ``warcinfo``, belong to no capture.
     """
+    kinds = ("response", "revisit", "request", "metadata")
+
     def part(*kinds: str) -> Column:
         record = F.struct(*[c for c in records.columns if c not in ("page_id", "fields")],
                           F.map_entries("fields").alias("fields"))
         return F.max(F.when(F.col("record_type").isin(*kinds), record))
 
-    return records.groupBy("page_id").agg(part("response", "revisit").alias("response"),
-                                          part("request").alias("request"), part("metadata").alias("metadata"))
+    return (records.where(F.col("record_type").isin(*kinds))
+                   .groupBy(F.coalesce("concurrent_to", "record_id").alias("capture_id"))
+                   .agg(F.max("page_id").alias("page_id"), part("response", "revisit").alias("response"),
+                        part("request").alias("request"), part("metadata").alias("metadata")))
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

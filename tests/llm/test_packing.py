@@ -58,6 +58,24 @@ def test_archives_round_trip(spark):
     write_warc(pages.limit(0), run_dir(spark, "warc-test"))
 
 
+def test_archives_of_other_writers(spark, tmp_path):
+    # Made-up records: two captures whose parts name each other in either direction, without optional headers.
+    def record(kind: str, name: str, tied: str | None, block: str) -> str:
+        link = f"WARC-Concurrent-To: <urn:uuid:{tied}>\r\n" if tied else ""
+        return (f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:uuid:{name}>\r\n{link}"
+                f"Content-Length: {len(block)}\r\n\r\n{block}\r\n\r\n")
+
+    (tmp_path / "other.warc").write_text("".join([
+        record("warcinfo", "i", None, "software: x"),
+        record("response", "a", None, "HTTP/1.1 200 OK\r\nServer:x\r\n\r\nfirst"), record("request", "b", "a", "GET /a"),
+        record("request", "c", None, "GET /c"), record("response", "d", "c", "HTTP/1.1 200 OK\r\n\r\nsecond one"),
+    ]), newline="")
+    got = {r.capture_id: r for r in captures(read_records(spark, str(tmp_path))).collect()}
+    assert {k: (r.response.payload, r.response.payload_bytes, r.request.payload, r.page_id) for k, r in got.items()} == {
+        "urn:uuid:a": ("first", 5, "GET /a", None), "urn:uuid:c": ("second one", 10, "GET /c", None)}
+    assert all(len(r.response.payload_digest) == 32 for r in got.values())
+
+
 def test_records_across_pieces_and_cut_archives():
     data = b"WARC/1.1\r\nWARC-Type: metadata\r\nContent-Length: 6\r\n\r\na\r\n\r\nb\r\n\r\n" * 3
     assert [b for _, b in parse_records(data[i:i + 7] for i in range(0, len(data), 7))] == [b"a\r\n\r\nb"] * 3
