@@ -255,10 +255,10 @@ def text_scores(docs: DataFrame, training: str, id_col: str = "doc_id", text_col
     added to each count) and ``score`` (context-tree weighting).
 
     Null counts as empty; an empty text is only an end. Repeated rows are scored each.
-    Without training rows every bit has probability one half.
+    Rows where ``training`` is null are not learned from. Without training rows every bit has probability one half.
     """
     limit_batches()
-    rows = docs.select(F.col(id_col).alias("id"), F.expr(training).alias("training"),
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.expr(training), F.lit(False)).alias("training"),
                        F.coalesce(text_col, F.lit("")).cast("binary").alias("text"))
     counts = materialize(corpus_counts(rows), "corpus-counts")
     words = counts.where("word IS NOT NULL").select("word", "n")

@@ -135,6 +135,12 @@ def test_scores_equal_a_plain_context_tree(spark, frequent):
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(tokens), sum(w in count for w in tokens), total)
 
 
+def test_score_of_a_row_without_a_training_condition(spark):
+    got = {r.doc_id: r for r in text_scores(documents(spark, [(1, "abra"), (None, "quiz")]), "doc_id < 5").collect()}
+    assert got[None].training is False
+    assert got[None].score == pytest.approx(tree_probability([b"abra"], b"quiz"), abs=1e-6)
+
+
 def test_scores_of_odd_rows(spark):
     assert text_scores(documents(spark, ODD), "doc_id < 0").count() == len(ODD)
     assert text_scores(documents(spark, []), "true").count() == 0
