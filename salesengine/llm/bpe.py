@@ -47,11 +47,28 @@ def byte_alphabet() -> list[str]:
     return [chr(b) if b in shown else chr(next(spare)) for b in range(256)]
 
 
+class RecentWords(dict):
+    """Ids of recent words, which take up to about ``limit`` bytes."""
+
+    def __init__(self, limit: int):
+        self.limit, self.held = limit, 0
+
+    def keep(self, word: str, ids: list[int]) -> None:
+        if self.held > self.limit:
+            self.forget()
+        self.held += 200 + len(word) + 40 * len(ids)
+        self[word] = ids
+
+    def forget(self) -> None:
+        self.clear()
+        self.held = 0
+
+
 class MergeEncoder:
     """Encodes words with an ordered merge list and an end-of-word mark."""
 
     def __init__(self, vocab: dict[str, int], merges: Iterable[tuple[str, str]], end: str,
-                 cached_words: int = 30_000):
+                 cached_bytes: int = 4 << 20):
         self.vocab, self.end = vocab, end
         self.merges = {(vocab[a], vocab[b]): (rank, vocab[a + b])
                        for rank, (a, b) in enumerate(merges)}
@@ -64,8 +81,8 @@ class MergeEncoder:
         self.lookahead = max((length[m] for m in self.parts), default=1)
         self.by_symbols = {self._symbols(m): m for m in self.parts}
         self.by_symbols |= {(i,): i for i in (*self.inner, *self.final)}
-        self.agrees = lru_cache(1 << 16)(self._agrees)
-        self.cached_words, self.words = cached_words, {}
+        self.agrees = lru_cache(1 << 14)(self._agrees)
+        self.words = RecentWords(cached_bytes)
 
     def _symbols(self, token: int) -> tuple[int, ...]:
         stack, out = [token], []
@@ -147,16 +164,14 @@ class MergeEncoder:
             # A word that fits the window ends before anything could be emitted early.
             ids = self.merge(symbols) if len(data) <= 4 * self.lookahead else [*self.stream(symbols)]
             if len(data) <= 64:
-                if len(self.words) >= self.cached_words:
-                    self.words.clear()
-                self.words[text] = ids
+                self.words.keep(text, ids)
         return ids
 
 
 class Tokenizer:
     """A tokenizer file with word-end merges: text to ids and back."""
 
-    def __init__(self, path: str, cached_words: int = 100_000):
+    def __init__(self, path: str, cached_bytes: int = 16 << 20):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         model = spec["model"]
@@ -168,18 +183,22 @@ class Tokenizer:
         split = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"]
                      if p["type"] == "Split")
         self.pieces = regex.compile(split.replace(r"\s", _SPACE))
-        self.cached_words, self.words = cached_words, {}
+        self.words = RecentWords(cached_bytes)
         self.names = {**{i: t for t, i in model["vocab"].items()}, **{i: t for t, i in special.items()}}
         self.digits = [*map(str, range(max(self.names) + 1))]
         self.values = {c: b for b, c in enumerate(byte_alphabet())}
 
+    def forget(self) -> None:
+        """Free the memory that recent words take."""
+        self.words.forget()
+        self.encoder.words.forget()
+        self.encoder.agrees.cache_clear()
+
     def _word(self, word: str) -> list[int]:
-        """Ids of text without white space; recent words are remembered, up to a fixed number."""
+        """Ids of text without white space; recent words are remembered, up to a fixed size."""
         ids = [i for piece in self.pieces.findall(word) for i in self.encoder.word(piece)]
         if len(word) <= 64:
-            if len(self.words) >= self.cached_words:
-                self.words.clear()
-            self.words[word] = ids
+            self.words.keep(word, ids)
         return ids
 
     def _plain(self, text: str, ids: list[int]) -> None:
@@ -247,13 +266,16 @@ def encoded(docs: DataFrame, vocabulary: str, id_col: str = "doc_id",
     limit_batches()
 
     @F.arrow_udf("array<int>")
-    def ids_of(texts: pa.Array) -> pa.Array:
-        encode = load_tokenizer(vocabulary).encode
-        ids, ends = array("i"), array("i", [0])
-        for text in texts:
-            ids.extend(encode(text.as_py() or ""))
-            ends.append(len(ids))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
+    def ids_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        tokenizer = load_tokenizer(vocabulary)
+        for texts in batches:
+            ids, ends = array("i"), array("i", [0])
+            for text in texts:
+                ids.extend(tokenizer.encode(text.as_py() or ""))
+                ends.append(len(ids))
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
+        # Python processes outlive their tasks.
+        tokenizer.forget()
 
     return docs.select(id_col, ids_of(F.col(text_col)).alias("ids"))
 
@@ -269,18 +291,20 @@ def round_trips(docs: DataFrame, vocabulary: str, id_col: str = "doc_id",
     limit_batches()
 
     @F.arrow_udf("struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>")
-    def digests(texts: pa.Array) -> pa.Array:
+    def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = load_tokenizer(vocabulary)
         digits = tokenizer.digits.__getitem__
-        counts, ids_sha, text_sha = [], [], []
-        for text in texts:
-            ids = tokenizer.encode(text.as_py() or "")
-            counts.append(len(ids))
-            ids_sha.append(hashlib.sha256(" ".join(map(digits, ids)).encode()).hexdigest())
-            text_sha.append(hashlib.sha256(tokenizer.decode(ids).encode()).hexdigest())
-        return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(ids_sha, pa.string()),
-                                           pa.array(text_sha, pa.string())],
-                                          ["n_tokens", "ids_sha256", "decoded_sha256"])
+        for texts in batches:
+            counts, ids_sha, text_sha = [], [], []
+            for text in texts:
+                ids = tokenizer.encode(text.as_py() or "")
+                counts.append(len(ids))
+                ids_sha.append(hashlib.sha256(" ".join(map(digits, ids)).encode()).hexdigest())
+                text_sha.append(hashlib.sha256(tokenizer.decode(ids).encode()).hexdigest())
+            yield pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.array(ids_sha, pa.string()),
+                                              pa.array(text_sha, pa.string())],
+                                             ["n_tokens", "ids_sha256", "decoded_sha256"])
+        tokenizer.forget()
 
     return (docs.select(F.col(id_col), digests(F.col(text_col)).alias("result"))
                 .select(id_col, "result.*"))

@@ -8,10 +8,15 @@ bin keeps its smallest hash. An item's shingle that the document holds is then i
 document's signature with a chance of at least 0.88, whatever the document's size.
 One common signature entry makes the document a candidate. Candidates are verified
 by exact containment: the share of the item's distinct shingles that they hold.
+
+Words stand between characters other than letters and digits. In scripts without spaces
+each letter counts as a word. An item with fewer words than a shingle is one shingle of its
+own length, which documents are searched for directly.
 """
 
 from __future__ import annotations
 
+import re
 from itertools import repeat
 
 import numpy as np
@@ -35,9 +40,18 @@ _SIGNATURE_SHINGLES = 12
 _PARTITION_STEP = 0x9E3779B97F4A7C15
 
 
-def shingles(text: bytes, words: int) -> list[bytes]:
-    """All runs of ``words`` words, repeats included; none if the text is shorter."""
-    found = folded_words(text)
+# Letters of Thai and Lao, Kana and Han in UTF-8.
+_UNSPACED = re.compile(rb"(?:\xe0[\xb8-\xbb]|\xe3[\x81-\x83\x90-\xbf]|[\xe4-\xe9][\x80-\xbf]|\xef[\xa4-\xab]|\xf0[\xa0-\xbf][\x80-\xbf])"
+                       rb"[\x80-\xbf]")
+
+
+def words_of(text: bytes) -> list[bytes]:
+    """The words of a text, with A-Z in lower case."""
+    return folded_words(_UNSPACED.sub(rb" \g<0> ", text) if _UNSPACED.search(text) else text)
+
+
+def shingles(found: list[bytes], words: int) -> list[bytes]:
+    """All runs of ``words`` words, repeats included; none if there are fewer."""
     return [*map(b" ".join, zip(*(found[i:] for i in range(words))))]
 
 
@@ -71,9 +85,9 @@ def contained_items(docs: DataFrame, items: DataFrame, shingle_words: int = 5, c
     The items' signatures and shingles go into filters of ``filter_bits`` bits (a power
     of two), which each task tests its documents against; only hits are shuffled.
 
-    Null and empty texts hold nothing. Items of fewer than ``shingle_words`` words have no
-    shingle and are never found. Texts that repeat an id count together, as do items that
-    repeat one. Without documents or items the result is empty.
+    Null and empty texts hold nothing, and items without a word are never found. Texts that
+    repeat an id count together, as do items that repeat one. Without documents or items the
+    result is empty.
     """
     limit_batches()
 
@@ -82,7 +96,8 @@ def contained_items(docs: DataFrame, items: DataFrame, shingle_words: int = 5, c
         kind = pa.list_(pa.struct([("shingle", pa.binary()), ("hash", pa.int64())]))
         rows = []
         for t in texts:
-            own = sorted(set(shingles(t.as_py() or b"", shingle_words)))
+            found = words_of(t.as_py() or b"")
+            own = sorted(set(shingles(found, max(1, min(shingle_words, len(found))))))
             rows.append([{"shingle": s, "hash": h} for s, h in zip(own, hashed(own).view(np.int64).tolist())])
         return pa.array(rows, kind)
 
@@ -100,6 +115,9 @@ def contained_items(docs: DataFrame, items: DataFrame, shingle_words: int = 5, c
              .select("item", "s.shingle", "s.hash").distinct(), "item-shingles")
     sizes = grams.groupBy("item").agg(F.count("*").alias("shingles"), F.collect_list("hash").alias("hashes"))
     signed = sizes.select(F.explode(item_signatures("hashes")).alias("key"))
+    # The lengths of items too short for a shingle, of which there are fewer than shingle_words.
+    spaces = F.size(F.split(F.col("shingle").cast("string"), " "))
+    short = [r[0] for r in grams.select(spaces).where(spaces < shingle_words).distinct().collect()]
     spark = docs.sparkSession
     filters = spark.sparkContext.broadcast((build_filter(signed, "key", filter_bits),
                                             build_filter(grams, "hash", filter_bits)))
@@ -109,8 +127,8 @@ def contained_items(docs: DataFrame, items: DataFrame, shingle_words: int = 5, c
         signatures, every = (np.frombuffer(f, dtype=np.uint8) for f in filters.value)
         rows: list[list[bytes] | None] = []
         for t in texts:
-            own = shingles(t.as_py() or b"", shingle_words)
-            found = None
+            text = words_of(t.as_py() or b"")
+            own, found = shingles(text, shingle_words), None
             if own:
                 hashes = hashed(own)
                 ordered = np.sort(hashes)
@@ -118,9 +136,15 @@ def contained_items(docs: DataFrame, items: DataFrame, shingle_words: int = 5, c
                 partition = min((len(own).bit_length() - 1) // 2, _PARTITIONS - 1)
                 if _hits(signatures, signature(ordered, partition)).any() or _hits(signatures, ordered).any():
                     found = sorted({own[i] for i in np.flatnonzero(_hits(every, hashes))})
+            for length in short:
+                own = [*set(shingles(text, length))]
+                found = (found or []) + [own[i] for i in np.flatnonzero(_hits(every, hashed(own)))]
             rows.append(found)
         return pa.array(rows, pa.list_(pa.binary()))
 
+    # Else Spark would run it a second time, to leave out texts without a hit early.
+    possible = possible.asNondeterministic()
+
     held = (docs.select(F.col(doc_id).alias("doc"), possible(F.col(text_col).cast("binary")).alias("own"))
                 .select("doc", F.explode("own").alias("shingle")).distinct())
     common = (held.join(grams.select("item", "shingle"), "shingle")

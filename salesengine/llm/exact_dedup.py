@@ -32,7 +32,8 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     Of equal texts the row with the most characters in the original text stays,
     then the one with the smallest id. ``extra`` names further columns to
-    compute from the rows of ``docs`` in the same scan.
+    compute in the same scan from the rows of ``docs`` and ``__norm``, the text
+    without white space.
 
     The first scan stores the length and prefix hash of each text, a few bytes a
     row. Pairs of both that occur once are unique texts. The others go into a
@@ -43,9 +44,9 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     after every other id. Rows that repeat an id belong to one group if their
     texts are equal, and share their fate. An empty table gives an empty result.
     """
-    text = F.col(text_col)
-    norm = squeezed(text)
-    size, prefix = F.octet_length(norm), F.xxhash64(F.substring(norm, 1, prefix_chars))
+    # A column of its own, so that each scan deletes the white space of a text once.
+    docs = docs.withColumn("__norm", squeezed(F.col(text_col)))
+    size, prefix = F.octet_length("__norm"), F.xxhash64(F.substring("__norm", 1, prefix_chars))
     keys = materialize(docs.select(size.alias("size"), prefix.alias("prefix")), "text-keys")
     pairs = keys.groupBy("size", "prefix").agg(F.count("*").alias("n"))
     shared_sizes = pairs.groupBy("size").agg(F.sum("n").alias("rows")).where("rows > 1").select("size")
@@ -53,17 +54,23 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                    .select(F.xxhash64("size", "prefix").alias("key")))
     survivors = filter_parts(shared, "key", filter_bits)
 
-    full_hash = F.when(F.col("__shared"), F.sha2(norm, 256))
-    order = F.struct((-F.length(F.coalesce(text, F.lit("")))).alias("chars"),
+    order = F.struct((-F.length(F.coalesce(text_col, F.lit("")))).alias("chars"),
                      F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"))
     marked = mark_hits(docs, F.xxhash64(size, prefix), survivors, filter_bits, "__shared")
-    rows = marked.select(F.col(id_col).alias("id"), order.alias("order"),
-                       # A text that left the rounds early is a group of its own.
-                       F.coalesce(full_hash, F.concat(F.lit("row "), F.xxhash64(id_col).cast("string"))).alias("group"),
-                       *[value.alias(f"extra_{name}") for name, value in (extra or {}).items()])
-    groups = (rows.where(~F.col("group").startswith("row"))
-                  .groupBy("group").agg(F.min("order").alias("first"), F.count("*").alias("n")))
-    joined = rows.join(groups.where("n > 1"), "group", "left")
+    # The group is null for a text that left the rounds early.
+    rows = materialize(marked.select(
+        F.col(id_col).alias("id"), order.alias("order"), F.when(F.col("__shared"), F.sha2("__norm", 256)).alias("group"),
+        *[value.alias(f"extra_{name}") for name, value in (extra or {}).items()]), "text-hashes")
+    groups = (rows.where("group IS NOT NULL").groupBy("group")
+                  .agg(F.min("order").alias("first"), F.count("*").alias("n")).where("n > 1"))
+    # A group with over a thousandth of all rows is looked up without moving them; there are
+    # fewer than a thousand such groups, so they can be sent to every task.
+    common = F.col("n") > rows.count() / 1000
+    large = F.broadcast(groups.where(common))
+    alone = rows.where("group IS NULL").withColumns({"first": F.lit(None).cast(groups.schema["first"].dataType),
+                                                     "n": F.lit(None).cast("long")})
+    rest = rows.where("group IS NOT NULL").join(large.select("group"), "group", "left_anti")
+    joined = (rows.join(large, "group").unionByName(rest.join(groups.where(~common), "group", "left")).unionByName(alone))
     keep = F.when(F.col("n").isNull(), F.col("id")).otherwise(F.col("first.id"))
     return joined.select(F.col("id").alias(id_col), keep.alias("keep_id"),
                          F.coalesce("n", F.lit(1)).cast("long").alias("group_size"),
@@ -73,6 +80,4 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document the copy that stays, the size of its group and its text's digest."""
-    docs = read_table(spark, data_dir, "documents")
-    digest = F.sha2(squeezed(F.col("text")), 256)
-    return duplicate_groups(docs, extra={"text_sha256": digest})
+    return duplicate_groups(read_table(spark, data_dir, "documents"), extra={"text_sha256": F.sha2("__norm", 256)})

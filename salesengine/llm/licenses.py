@@ -13,8 +13,10 @@ license" is not also a plain GPL.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -245,6 +247,24 @@ class Detection:
     confidence: float
 
 
+class Intervals:
+    """Intervals of which none contains another, ordered by start and so by end too."""
+
+    def __init__(self):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+
+    def add(self, start: int, end: int) -> bool:
+        """Take an interval, unless one that is there contains it; those that it contains go."""
+        i = bisect_right(self.starts, start)
+        if i and self.ends[i - 1] >= end:
+            return False
+        first, last = bisect_left(self.starts, start), bisect_right(self.ends, end)
+        self.starts[first:last] = [start]
+        self.ends[first:last] = [end]
+        return True
+
+
 class LicenseScanner:
     """Finds license statements in one text at a time."""
 
@@ -259,9 +279,12 @@ class LicenseScanner:
         words = folded_words(text)
         joined = b" %b " % b" ".join(words)
 
+        starts: list[int] = []
+
         def place(label: str, start: int, end: int, confidence: float) -> Detection:
-            first = joined.count(b" ", 0, start) - 1
-            return Detection(label, first, first + joined.count(b" ", start, end), confidence)
+            if not starts:
+                starts.extend(accumulate((len(word) + 1 for word in words), initial=1))
+            return Detection(label, bisect_right(starts, start) - 1, bisect_right(starts, end - 1) - 1, confidence)
 
         base = []
         if b" license " in joined:
@@ -282,8 +305,9 @@ class LicenseScanner:
                 for rank, rule in enumerate(self.rules if present else ()) if rule.keyword in present
                 for m in rule.pattern.finditer(joined) if as_written(rule, m.start(), m.end())]
         taken: list[tuple[int, int, Rule]] = []
+        outer = Intervals()
         for *_, start, end, rule in sorted(hits, key=lambda hit: hit[:4]):
-            if not any(a <= start and end <= b for a, b, _ in taken):
+            if outer.add(start, end):
                 taken.append((start, end, rule))
         if any(rule.sentence for *_, rule in taken):
             taken = [t for t in taken if t[2].keyword != _RESERVED]

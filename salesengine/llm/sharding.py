@@ -58,21 +58,23 @@ def shuffle_into_shards(rows: DataFrame, shards: int, key_col: str, seed: int =
     """``rows`` with ``shard`` (0 to ``shards`` - 1) and ``slot`` (gapless from 0 in the shard).
 
     Shard sizes differ by one row at most. The order is random but depends only
-    on ``key_col`` and ``seed``, so a task that runs again deals alike. Blocks and
+    on the rows and ``seed``, so a task that runs again deals alike. Blocks and
     the buckets within a shard hold about ``rows_per_block`` rows and are hashed
-    from the key, so neither a large source nor a group of equal texts can crowd
-    one. Rows that repeat a key stay in one block and one bucket.
+    from the key and all other columns, so neither a large source, a group of equal
+    texts nor a common key can crowd one. Only rows that are equal in every column
+    stay in one block and one bucket; it does not matter which of them goes where.
 
-    A null key is a key like others. Columns named ``shard`` or ``slot`` are
+    A null key is a key like others. Columns that hold maps cannot be hashed. Columns named ``shard`` or ``slot`` are
     replaced. An empty table gives an empty result.
     """
     rows = rows.drop("shard", "slot")
     own = list(rows.columns)
 
     def draw(purpose: int):
-        return F.xxhash64(F.lit(seed), F.lit(purpose), F.col("__key"))
+        return F.xxhash64(F.lit(seed), F.lit(purpose), F.col("__key"), F.col("__content"))
 
-    keyed = rows.select(F.struct(*own).alias("__row"), F.col(key_col).alias("__key"))
+    # Rows that share a key are told apart by all their columns.
+    keyed = rows.select(F.struct(*own).alias("__row"), F.col(key_col).alias("__key"), F.xxhash64(*own).alias("__content"))
     total = keyed.count()
     blocks = max(64, -(-total // rows_per_block))
     keyed = keyed.withColumn("__block", F.pmod(draw(1), F.lit(blocks)).cast("int"))
@@ -82,7 +84,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, key_col: str, seed: int =
     cuts = rows.sparkSession.createDataFrame(
         [(b, [int(c) for c in np.cumsum(sent)]) for b, sent in enumerate(matrix)],
         "__block int, __cuts array<long>")
-    in_block = Window.partitionBy("__block").orderBy(draw(2), "__key")
+    in_block = Window.partitionBy("__block").orderBy(draw(2), "__key", "__content")
     dealt = (keyed.withColumn("__rank", F.row_number().over(in_block))
                   .join(F.broadcast(cuts), "__block")
                   .withColumn("shard", sum(
@@ -90,13 +92,13 @@ def shuffle_into_shards(rows: DataFrame, shards: int, key_col: str, seed: int =
                       for s in range(shards - 1)) if shards > 1 else F.lit(0)))
 
     buckets = max(8, -(-total // (shards * rows_per_block)))
-    dealt = dealt.select("__row", "__key", "shard",
+    dealt = dealt.select("__row", "__key", "__content", "shard",
                          F.pmod(draw(3), F.lit(buckets)).cast("int").alias("__bucket"))
     before = Window.partitionBy("shard").orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = (dealt.groupBy("shard", "__bucket").count()
                    .select("shard", "__bucket", F.coalesce(F.sum("count").over(before), F.lit(0))
                            .alias("__start")))
-    in_bucket = Window.partitionBy("shard", "__bucket").orderBy(draw(4), "__key")
+    in_bucket = Window.partitionBy("shard", "__bucket").orderBy(draw(4), "__key", "__content")
     placed = (dealt.withColumn("__rank", F.row_number().over(in_bucket))
                    .join(starts, ["shard", "__bucket"]))
     return placed.select("__row.*", "shard",

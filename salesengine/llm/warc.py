@@ -17,13 +17,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesengine.session import run_dir
+from salesengine.llm.components import connected_components
+from salesengine.session import materialize, run_dir
 from salesengine.sources.tables import read_table
 
 END = "\r\n\r\n"
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-RECORD = ("record_id string, concurrent_to string, page_id bigint, record_type string, target_uri string, payload_bytes bigint, "
+RECORD = ("record_id string, concurrent_to array<string>, page_id bigint, record_type string, target_uri string, payload_bytes bigint, "
           "payload_digest string, refers_to bigint, payload string, fields map<string, string>")
 
 
@@ -64,8 +65,10 @@ def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 0,
         "page_id", F.regexp_replace(F.coalesce("url", F.lit("")), r"[\x00-\x20]", "").alias("url"),
         payload.alias("payload"), sha1_base32(payload).alias("digest"),
         (F.octet_length(payload) >= min_revisit_bytes).alias("shared"))
-    firsts = pages.where("shared").groupBy("digest").agg(
-        F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first")
+    # Stored, so that Spark knows how few they are and sends them to the pages, rather than
+    # bringing all pages with one payload together.
+    firsts = materialize(pages.where("shared").groupBy("digest").agg(
+        F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first"), "payloads")
     pages = pages.join(firsts, "digest", "left")
     revisit = F.col("shared") & (F.col("first") < F.col("page_id"))
 
@@ -98,7 +101,7 @@ def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = 0,
 def parse_records(chunks: Iterator[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
     """Header fields, with names in lower case, and block of each record of a WARC stream.
 
-    Holds one record at a time. A stream that ends inside a record raises ValueError.
+    Values of a repeated field are joined by commas. Holds one record at a time. A stream that ends inside a record raises ValueError.
     """
     buffer, start = bytearray(), 0
 
@@ -119,7 +122,10 @@ def parse_records(chunks: Iterator[bytes]) -> Iterator[tuple[dict[str, str], byt
             if not fill(len(buffer) - start + 1):
                 raise ValueError("the archive ends inside a record header")
         lines = buffer[start:end].decode("utf-8", "replace").split("\r\n")
-        fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines[1:])}
+        fields: dict[str, str] = {}
+        for name, _, value in (line.partition(":") for line in lines[1:]):
+            name, value = name.strip().lower(), value.strip()
+            fields[name] = f"{fields[name]}, {value}" if name in fields else value
         start = end + 4
         size = int(fields["content-length"])
         if not fill(size + 4):
@@ -133,12 +139,15 @@ def _inflated(data: bytes, step: int = 1 << 20) -> Iterator[bytes]:
     if data[:2] != b"\x1f\x8b":
         yield data
         return
-    while data:
-        member = zlib.decompressobj(wbits=31)
-        while not member.eof and (piece := member.decompress(data, step)):
+    # What is left of the input is copied at each call, so it gets little at a time.
+    inputs = (data[i:i + step] for i in range(0, len(data), step))
+    member, rest = zlib.decompressobj(wbits=31), b""
+    while rest or (rest := next(inputs, b"")):
+        if member.eof:
+            member = zlib.decompressobj(wbits=31)
+        if piece := member.decompress(rest, step):
             yield piece
-            data = member.unconsumed_tail
-        data = member.unused_data
+        rest = member.unused_data if member.eof else member.unconsumed_tail
 
 
 def _page(name: str | None) -> int | None:
@@ -159,22 +168,23 @@ def _http(block: bytes) -> tuple[dict[bytes, bytes], bytes]:
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """All records of the archives in a folder; see ``RECORD`` for the columns.
 
-    ``record_id`` and ``concurrent_to`` are the record's identifiers without brackets.
+    ``record_id`` and ``concurrent_to`` (a list) hold identifiers without brackets.
     ``page_id`` and ``refers_to`` are page ids, and null in archives that ``write_warc``
     did not write. A response without a length or digest in its headers gets those of its
     payload. A payload that does not match its SHA-1 raises ValueError, unless it is
     stored in a transfer encoding, which digests may leave out.
     """
     names = [field.split()[0] for field in RECORD.replace("map<string, string>", "map").split(", ")]
-    types = [pa.string(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.string(),
+    types = [pa.string(), pa.list_(pa.string()), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.string(),
              pa.map_(pa.string(), pa.string())]
     schema = pa.schema(list(zip(names, types)))
 
     def row(fields: dict[str, str], block: bytes) -> tuple:
         kind = fields["warc-type"]
-        own, tied, refers = (fields[name].strip("<>") if name in fields else None
-                             for name in ("warc-record-id", "warc-concurrent-to", "warc-refers-to"))
-        start = (own, tied, _page(tied or own), kind, fields.get("warc-target-uri"))
+        own, refers = (fields[name].strip("<>") if name in fields else None
+                       for name in ("warc-record-id", "warc-refers-to"))
+        tied = [name.strip(" <>") for name in fields.get("warc-concurrent-to", "").split(",") if name]
+        start = (own, tied, _page(tied[0] if tied else own), kind, fields.get("warc-target-uri"))
         if kind not in ("response", "revisit"):
             return (*start, None, None, None, block.decode("utf-8", "replace"), [*fields.items()])
         http, payload = _http(block)
@@ -205,31 +215,49 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.format("binaryFile").load(folder).select("content").mapInArrow(parse, RECORD)
 
 
+def _capture_ids(records: DataFrame) -> DataFrame | None:
+    """``record_id`` and ``capture_id`` of records that are tied in chains or several ways; None if none are."""
+    ties = materialize(records.select(F.col("record_id").alias("a"), F.explode("concurrent_to").alias("b")).distinct(), "ties")
+    several = ties.groupBy("a").count().where("count > 1").select("a")
+    chained = ties.join(ties.select(F.col("a").alias("b")), "b", "left_semi").select("a")
+    if several.unionByName(chained).isEmpty():
+        return None
+    return connected_components(ties).select(F.col("node").alias("record_id"), F.col("component").alias("capture_id"))
+
+
 def captures(records: DataFrame) -> DataFrame:
     """One row per capture: ``capture_id``, ``page_id`` and its ``response``, ``request`` and ``metadata`` records.
 
-    ``capture_id`` is the identifier that the records of a capture share: one record's own,
-    which the others name in ``WARC-Concurrent-To``. The response part also holds revisits.
-    A part that the archives lack is null, and of records written twice one is taken.
-    Records of other types, such as ``warcinfo``, belong to no capture.
+    The records of a capture name each other in ``WARC-Concurrent-To``: all one of them, in
+    a chain, or in any other way that ties them together. ``capture_id`` is the identifier of
+    one of them. The response part also holds revisits. A part that the archives lack is
+    null, and of records written twice one is taken. Records of other types, such as
+    ``warcinfo``, belong to no capture.
+
+    Columns that are not needed can be left out of ``records``, so that payloads don't move.
+    The identifiers are read first, so store the records if reading them is slow.
     """
     kinds = ("response", "revisit", "request", "metadata")
 
     def part(*kinds: str) -> Column:
-        record = F.struct(*[c for c in records.columns if c not in ("page_id", "fields")],
-                          F.map_entries("fields").alias("fields"))
-        return F.max(F.when(F.col("record_type").isin(*kinds), record))
+        columns = [F.map_entries(c).alias(c) if c == "fields" else F.col(c) for c in own if c != "page_id"]
+        return F.max(F.when(F.col("record_type").isin(*kinds), F.struct(*columns)))
 
-    return (records.where(F.col("record_type").isin(*kinds))
-                   .groupBy(F.coalesce("concurrent_to", "record_id").alias("capture_id"))
-                   .agg(F.max("page_id").alias("page_id"), part("response", "revisit").alias("response"),
-                        part("request").alias("request"), part("metadata").alias("metadata")))
+    own, records = records.columns, records.where(F.col("record_type").isin(*kinds))
+    tied = _capture_ids(records)
+    if tied is None:
+        records = records.withColumn("capture_id", F.coalesce(F.try_element_at("concurrent_to", F.lit(1)), "record_id"))
+    else:
+        records = records.join(tied, "record_id", "left").withColumn("capture_id", F.coalesce("capture_id", "record_id"))
+    return records.groupBy("capture_id").agg(
+        F.max("page_id").alias("page_id"), part("response", "revisit").alias("response"),
+        part("request").alias("request"), part("metadata").alias("metadata"))
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, read the archives back and describe each page's response."""
     folder = run_dir(spark, "warc")
     write_warc(read_table(spark, data_dir, "pages"), folder)
-    found = captures(read_records(spark, folder))
+    found = captures(materialize(read_records(spark, folder).drop("payload", "fields"), "records"))
     return found.select("page_id", "response.payload_bytes", "response.payload_digest",
                         "response.record_type", "response.refers_to")

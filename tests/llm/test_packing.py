@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import gzip
 import random
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer as LibraryTokenizer
 
 import corpus_pipeline
 from salesengine.llm.bpe import encoded, load_tokenizer, round_trips, tokenizer_file
 from salesengine.llm.sharding import communication_matrix, hypergeometric, shuffle_into_shards
-from salesengine.llm.warc import captures, parse_records, read_records, write_warc
+from salesengine.llm.warc import _inflated, captures, parse_records, read_records, write_warc
 from salesengine.session import run_dir
 from tests.conftest import data_dir
 from tests.llm.builders import ODD, documents, words
@@ -29,6 +31,13 @@ def test_shards_are_exact_and_gapless(spark):
     assert shuffle_into_shards(documents(spark, []), 4, "doc_id").count() == 0
 
 
+def test_rows_that_share_a_key_keep_their_places(spark):
+    rows = spark.range(4000).selectExpr("id DIV 800 AS doc_id", "id AS other")
+    runs = [{(r.other, r.shard, r.slot) for r in shuffle_into_shards(part, 5, "doc_id", rows_per_block=100).collect()}
+            for part in (rows, rows.repartition(7), rows.orderBy(F.desc("other")))]
+    assert runs[0] == runs[1] == runs[2] and len({(s, n) for _, s, n in runs[0]}) == 4000
+
+
 def test_hypergeometric_draws():
     rng = np.random.default_rng(1)
     draws = [hypergeometric(rng, 30, 70, 20) for _ in range(20_000)]
@@ -61,7 +70,7 @@ def test_archives_round_trip(spark):
 def test_archives_of_other_writers(spark, tmp_path):
     # Made-up records: two captures whose parts name each other in either direction, without optional headers.
     def record(kind: str, name: str, tied: str | None, block: str) -> str:
-        link = f"WARC-Concurrent-To: <urn:uuid:{tied}>\r\n" if tied else ""
+        link = "".join(f"WARC-Concurrent-To: <urn:uuid:{t}>\r\n" for t in tied or "")
         return (f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:uuid:{name}>\r\n{link}"
                 f"Content-Length: {len(block)}\r\n\r\n{block}\r\n\r\n")
 
@@ -76,6 +85,24 @@ def test_archives_of_other_writers(spark, tmp_path):
     assert all(len(r.response.payload_digest) == 32 for r in got.values())
 
 
+    # A chain of three, and a record that names two others.
+    (tmp_path / "chained.warc").write_text("".join([
+        record("request", "e", None, "GET /e"), record("response", "f", "e", "HTTP/1.1 200 OK\r\n\r\nthird"),
+        record("metadata", "g", "f", "note: e"), record("metadata", "j", "hk", "note: h"),
+        record("request", "h", None, "GET /h"), record("response", "k", None, "HTTP/1.1 200 OK\r\n\r\nfourth")]), newline="")
+    got = [(r.response.payload, r.request.payload, r.metadata and r.metadata.payload)
+           for r in captures(read_records(spark, str(tmp_path))).collect()]
+    assert sorted(got, key=str) == [("first", "GET /a", None), ("fourth", "GET /h", "note: h"),
+                                    ("second one", "GET /c", None), ("third", "GET /e", "note: e")]
+
+
+def test_large_archives_inflate_in_pieces():
+    data = random.Random(2).randbytes(5 << 20) + bytes(9 << 20)
+    packed = gzip.compress(data[:7 << 20]) + gzip.compress(data[7 << 20:]) + gzip.compress(b"")
+    pieces = [*_inflated(packed)]
+    assert b"".join(pieces) == data and max(map(len, pieces)) <= 1 << 20
+
+
 def test_records_across_pieces_and_cut_archives():
     data = b"WARC/1.1\r\nWARC-Type: metadata\r\nContent-Length: 6\r\n\r\na\r\n\r\nb\r\n\r\n" * 3
     assert [b for _, b in parse_records(data[i:i + 7] for i in range(0, len(data), 7))] == [b"a\r\n\r\nb"] * 3

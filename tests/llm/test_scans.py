@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import math
+import random
+import re
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -10,8 +13,9 @@ from pyspark.sql import functions as F
 
 from salesengine.llm.decontaminate import contained_items
 from salesengine.llm.language_model import DEPTH, text_scores
-from salesengine.llm.licenses import LicenseScanner, license_scan, signature_rules
+from salesengine.llm.licenses import Intervals, LicenseScanner, license_scan, license_scanner, signature_rules
 from salesengine.llm.quality import fit_quality, quality_score
+from salesengine.session import materialize
 from tests.llm.builders import ODD, documents, words
 
 
@@ -61,6 +65,54 @@ def test_contained_items(spark):
     assert contained_items(documents(spark, []), items).count() == 0
 
 
+def test_items_of_any_length_equal_brute_force(spark):
+    pick = random.Random(12)
+    items = ["one", "One two", "a b c", "a b, c d", "a b c d e", "東京は日本", "今日は良い天気です", "", None, "!?", words(3, 9)]
+    parts = ["one", "two", "a", "b", "c", "d", "e", "東京は日本の首都", "今日は良い天気です。", words(3, 9), words(4, 30)]
+    docs = [(i, " ".join(pick.choice(parts) for _ in range(pick.randint(0, 12)))) for i in range(150)]
+
+    def cut(text: str | None) -> list[str]:
+        return re.findall("[\u3040-\u30ff\u3400-\u9fff]|[a-z0-9]+", (text or "").lower())
+
+    def grams(found: list[str], n: int) -> set[tuple[str, ...]]:
+        return {tuple(found[i:i + n]) for i in range(len(found) - n + 1)}
+
+    want = set()
+    for item_id, item in enumerate(items):
+        n = min(5, len(cut(item)))
+        own = grams(cut(item), n) if n else set()
+        want |= {(i, item_id) for i, text in docs if own and len(own & grams(cut(text), n)) >= 0.8 * len(own)}
+    table = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = contained_items(documents(spark, docs), table)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == want and len({i for _, i in want}) == 6
+
+
+def test_texts_are_searched_once(spark):
+    # Made-up texts, stored so that the plan has one scan of them.
+    table = materialize(documents(spark, [(1, words(1, 50))]).select("doc_id", "text"))
+    found = contained_items(table, table.select(F.col("doc_id").alias("item_id"), "text"))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("possible(") == 1
+
+
+def test_many_license_names_take_linear_time():
+    scanner = license_scanner()
+    text = b"released under the mit license and the apache license 2.0. " * 4000
+    started = time.process_time()
+    _, base, found = scanner.scan(text)
+    assert len(base) == 8000 and len(found) >= 8000 and time.process_time() - started < 3
+    assert [d.first for d in base if d.label == "mit"][:2] == [3, 14]
+
+
+def test_intervals_equal_comparing_all():
+    pick, kept, taken = random.Random(5), Intervals(), []
+    for _ in range(2000):
+        a = pick.randrange(300)
+        b = a + pick.randrange(1, 30)
+        free = not any(c <= a and b <= d for c, d in taken)
+        assert kept.add(a, b) == free
+        taken += [(a, b)] * free
+
+
 def test_quality_on_held_out_texts(spark):
     # Made-up junk: the words of a text in capitals with marks between them.
     texts = [(i, words(i, 80) if i % 2 else " !! ".join(words(i, 80).upper().split())) for i in range(600)]
