@@ -7,6 +7,7 @@ documents that contain benchmark items. The last stage turns the texts into toke
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +21,15 @@ ROW_KEY = "__row_key"
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a unique ``ROW_KEY``, stored so that every scan finds the same keys."""
-    return materialize(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()), "keyed")
+    """``docs`` with a unique ``ROW_KEY``: the row's file and place in it, which every scan finds again.
+
+    Rows that do not come from files are stored first.
+    """
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    try:
+        return docs.select("*", place.alias(ROW_KEY))
+    except AnalysisException:
+        return _keyed(materialize(docs, "rows"))
 
 
 def _ranked(keyed: DataFrame) -> DataFrame:
