@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesengine.operators import analytics, approx, augment, cleaning, planning, profiling, reports
-from salesengine.plans import pipelines
+from salesengine.plans import analysis, pipelines, sales_totals
 from salesengine.session import materialize, run_dir
 from salesengine.sources import io
 from salesengine.sources.tables import feed, read_table, sales, table_path
@@ -358,3 +358,13 @@ def merge_feed_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored sales brought up to date with the text export, in a new table under the work folder."""
     return pipelines.merge_feed_into_store(spark, sales(spark, data_dir), table_path(data_dir, "rx_feed"),
                                            run_dir(spark, "merge_feed_into_store"))
+
+
+def refresh_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals per region, drug and month of the current sales, brought up to date batch by batch."""
+    return sales_totals.refresh(spark, sales(spark, data_dir), run_dir(spark, "sales_totals"))
+
+
+def publish_sales_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell of the analysis reports and chart tables, built and published from one cleaning."""
+    return analysis.publish_sales_reports(spark, sales(spark, data_dir), run_dir(spark, "sales_reports"))
