@@ -88,7 +88,8 @@ def near_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     changes, key = variants(max_distance)
     spread = (fingerprints.select("bits").distinct().select("bits", F.explode(changes).alias("change"))
                           .select("bits", "change.block", key.alias("key")))
-    a, b = spread.alias("a"), spread.alias("b")
+    # Spark doesn't count what explode adds, and would take the variants for small enough to broadcast.
+    a, b = spread.alias("a").hint("merge"), spread.alias("b")
     near = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= max_distance
     return (a.join(b, (F.col("a.block") == F.col("b.block")) & (F.col("a.key") == F.col("b.key"))
                    & (F.col("a.bits") < F.col("b.bits")) & near)
