@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesengine.operators import analytics, approx, augment, cleaning, planning, profiling, reports
+from salesengine.operators import analytics, approx, augment, cleaning, frequent, planning, profiling, reports
 from salesengine.plans import analysis, pipelines, sales_totals
+from salesengine.schema import BUSINESS_COLUMNS
 from salesengine.session import materialize, run_dir
 from salesengine.sources import io
 from salesengine.sources.tables import feed, read_table, sales, table_path
@@ -368,3 +369,8 @@ def refresh_sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_sales_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of the analysis reports and chart tables, built and published from one cleaning."""
     return analysis.publish_sales_reports(spark, sales(spark, data_dir), run_dir(spark, "sales_reports"))
+
+
+def frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values that a thousandth of the text export's rows or more share, per business column."""
+    return frequent.frequent_values(feed(spark, data_dir), BUSINESS_COLUMNS)
