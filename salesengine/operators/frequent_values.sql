@@ -1,3 +1,4 @@
+-- Values of the text export that a thousandth of its rows or more hold, per business column.
 WITH cells AS (
   UNPIVOT (SELECT sale_id, date, year, month, quarter, drug_name, drug_class, region, channel, rep_name, manager,
                   units_sold, unit_price, revenue, target_revenue FROM rx_feed)

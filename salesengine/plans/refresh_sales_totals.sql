@@ -1,3 +1,4 @@
+-- Sales, units and revenue per region, drug and month, from the latest row of each sale.
 WITH latest AS (
   SELECT * FROM rx_txn
   QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY loaded_at DESC) = 1
