@@ -9,11 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesengine.operators import analytics, approx, augment, cleaning, frequent, planning, profiling, reports
-from salesengine.plans import analysis, pipelines, sales_totals
+from salesengine.operators import (analytics, approx, augment, cleaning, demand, frequent, matching, planning,
+                                   prescriptions, profiling, reports, simulate)
+from salesengine.plans import analysis, batch_watch, pipelines, rep_turnover as turnover, sales_totals
 from salesengine.schema import BUSINESS_COLUMNS
 from salesengine.session import materialize, run_dir
-from salesengine.sources import io
+from salesengine.sources import io, layout
 from salesengine.sources.tables import feed, read_table, sales, table_path
 
 
@@ -374,3 +375,74 @@ def publish_sales_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values that a thousandth of the text export's rows or more share, per business column."""
     return frequent.frequent_values(feed(spark, data_dir), BUSINESS_COLUMNS)
+
+
+def match_typed_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every drug and rep name typed in the export or on prescriptions, with the master name it stands for."""
+    exported, fills = feed(spark, data_dir), read_table(spark, data_dir, "rx_fills")
+
+    def column(kind: str, rows: DataFrame, source: str, name: str) -> DataFrame:
+        return rows.select(F.lit(kind).alias("kind"), F.col(source).alias(name))
+
+    typed = (column("drug", exported, "drug_name", "typed").unionByName(column("drug", fills, "drug_text", "typed"))
+             .unionByName(column("rep", exported, "rep_name", "typed"))
+             .unionByName(column("rep", fills, "rep_text", "typed")))
+    master = (column("drug", read_table(spark, data_dir, "drug_catalog"), "drug_name", "name")
+              .unionByName(column("rep", read_table(spark, data_dir, "rep_roster"), "rep_name", "name")))
+    return matching.match_names(typed, master)
+
+
+def known_prescriptions(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Prescriptions whose drug can be told. The others are stored in ``out_dir``/rejects."""
+    matched = prescriptions.with_drug(read_table(spark, data_dir, "rx_fills"), read_table(spark, data_dir, "drug_catalog"))
+    io.table_overwrite(matched, f"{out_dir}/prescriptions")
+    stored = io.table_scan(spark, f"{out_dir}/prescriptions")
+    io.table_overwrite(stored.where("drug_name IS NULL"), f"{out_dir}/rejects")
+    return stored.where("drug_name IS NOT NULL")
+
+
+def prescription_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly total, new and refill prescriptions per drug and region, with the share of the drug's class."""
+    return prescriptions.prescription_trend(known_prescriptions(spark, data_dir, run_dir(spark, "prescriptions")))
+
+
+def patient_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many patients who start a drug still fill it in later quarters."""
+    return prescriptions.patient_retention(known_prescriptions(spark, data_dir, run_dir(spark, "prescriptions")))
+
+
+def rep_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept, new and lost reps between any two quarters, from stored summaries."""
+    store = run_dir(spark, "rep_turnover")
+    turnover.take_in(sales(spark, data_dir), store)
+    return turnover.between_quarters(spark, store)
+
+
+def batch_outlier_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each load batch judged by the outlier fences of everything loaded up to then."""
+    store = run_dir(spark, "batch_outlier_watch")
+    batch_watch.take_in(sales(spark, data_dir), store)
+    return batch_watch.judged(spark, store)
+
+
+def layout_by_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw sale table rewritten for filters on any dimension under the work folder, read back."""
+    path = run_dir(spark, "layout_by_dimensions")
+    layout.layout_by_dimensions(read_table(spark, data_dir, "rx_txn"), path)
+    return io.table_scan(spark, path)
+
+
+def simulate_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A synthetic sale table from the master data, written as a table and as CSV under the work folder."""
+    made = simulate.simulate_sales(*[read_table(spark, data_dir, name) for name in (
+        "rep_roster", "drug_catalog", "territories", "season_factors", "year_factors")])
+    return pipelines.store_simulated_sales(made, run_dir(spark, "simulate_sales"))
+
+
+def demand_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units beside those that season, region and year lead one to expect; the factors are stored as tables."""
+    fitted = demand.fit_demand(cleaning.clean_sales(sales(spark, data_dir)))
+    folder = run_dir(spark, "demand_factors")
+    for name in demand.FACTORS:
+        io.table_overwrite(demand.factor_table(fitted, name), f"{folder}/{name}")
+    return demand.demand_baseline(fitted)

@@ -13,7 +13,7 @@ from salesengine.functions.parsing import nan_to_null
 
 TABLES = (
     "rx_txn", "rx_feed", "rep_roster", "drug_catalog", "territories",
-    "season_factors", "year_factors",
+    "season_factors", "year_factors", "rx_fills",
 )
 
 
