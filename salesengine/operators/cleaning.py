@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from salesengine.functions import parsing
 from salesengine.functions.money import as_double, money_sum
 from salesengine.functions.rounding import round_half_even
-from salesengine.operators.profiling import count_outside
+from salesengine.operators.profiling import COPIES, count_copies, count_outside
 from salesengine.operators.joins import lookup_join
 from salesengine.operators.quantiles import exact_quantiles, fences_row, iqr_fences
 from salesengine.schema import BUSINESS_COLUMNS, MEASURE_COLUMNS
@@ -142,7 +142,12 @@ def clean_sales(raw: DataFrame) -> DataFrame:
     compared as stored. The distinct rows feed the medians, the join back and
     the fences, so they are written to the shared work folder once.
     """
-    return clean_distinct(materialize(raw.select(*BUSINESS_COLUMNS).dropDuplicates(), "distinct_sales"))
+    return clean_distinct(distinct_rows(raw).drop(COPIES))
+
+
+def distinct_rows(raw: DataFrame) -> DataFrame:
+    """The distinct sale rows with the number of their copies, stored: whole rows are grouped once for all later steps."""
+    return materialize(count_copies(raw), "distinct_sales")
 
 
 def clean_feed_rows(feed: DataFrame) -> DataFrame:
@@ -199,13 +204,16 @@ def missing_cells(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("rows"), nulls.cast("long").alias("missing_cells"))
 
 
-def audit_counts(df: DataFrame) -> DataFrame:
-    """Rows, missing cells, surplus copies and unit outliers of a table, as one row."""
+def audit_counts(df: DataFrame, counted: DataFrame | None = None) -> DataFrame:
+    """Rows, missing cells, surplus copies and unit outliers of a table, as one row.
+
+    ``counted`` are its distinct rows with the number of copies, if they are already known.
+    """
     # Copies and missing cells come from one pass over the distinct rows.
     nulls = sum((F.col(c).isNull().cast("long") for c in BUSINESS_COLUMNS), F.lit(0))
-    basic = df.groupBy(*BUSINESS_COLUMNS).agg(F.count(F.lit(1)).alias("_copies")).agg(
-        F.coalesce(F.sum("_copies"), F.lit(0)).alias("rows"),
-        F.coalesce(F.sum(F.col("_copies") * nulls), F.lit(0)).alias("missing_cells"),
+    basic = (counted or count_copies(df)).agg(
+        F.coalesce(F.sum(COPIES), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum(F.col(COPIES) * nulls), F.lit(0)).alias("missing_cells"),
         F.count(F.lit(1)).alias("_distinct"))
     fences = iqr_fences(df, ["units_sold"])
     outliers = count_outside(df, fences, ["units_sold"]).agg(
@@ -240,6 +248,9 @@ def audit_table(before: DataFrame, after: DataFrame) -> DataFrame:
     return pairs.select(F.inline(F.array(*rows)))
 
 
-def cleaning_audit(raw: DataFrame, clean: DataFrame) -> DataFrame:
-    """Before and after counts of the cleaning: rows, missing cells, copies, unit outliers."""
-    return audit_table(audit_counts(raw.select(*BUSINESS_COLUMNS)), audit_counts(clean))
+def cleaning_audit(raw: DataFrame, clean: DataFrame, counted: DataFrame | None = None) -> DataFrame:
+    """Before and after counts of the cleaning: rows, missing cells, copies, unit outliers.
+
+    ``counted`` are the distinct rows of ``raw`` with the number of copies, if they are already known.
+    """
+    return audit_table(audit_counts(raw.select(*BUSINESS_COLUMNS), counted), audit_counts(clean))

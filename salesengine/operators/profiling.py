@@ -20,6 +20,7 @@ from salesengine.operators.joins import lookup_join, null_safe_join
 from salesengine.operators.quantiles import iqr_fences, long_values
 from salesengine.schema import BUSINESS_COLUMNS, DIMENSION_COLUMNS, MEASURE_COLUMNS
 
+COPIES = "_copies"
 OUTLIER_COLUMNS = ["units_sold", "unit_price", "revenue"]
 
 
@@ -59,12 +60,25 @@ def profile_missing(df: DataFrame, columns: Sequence[str] | None = None) -> Data
             .orderBy("_pos").drop("_pos"))
 
 
+def count_copies(df: DataFrame, columns: Sequence[str] = BUSINESS_COLUMNS) -> DataFrame:
+    """The distinct rows over ``columns`` with the number of their copies in ``COPIES``."""
+    return df.groupBy(*columns).agg(F.count(F.lit(1)).alias(COPIES))
+
+
 def profile_duplicates(df: DataFrame, columns: Sequence[str] = BUSINESS_COLUMNS,
                        key: str = "sale_id") -> DataFrame:
     """Rows, distinct rows over ``columns`` (nulls equal), surplus copies, repeated keys."""
-    distinct = (df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-                .agg(F.sum("_copies").alias("total_rows"), F.count(F.lit(1)).alias("distinct_rows")))
-    keys = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    return _duplicates(count_copies(df, columns), df.select(key, F.lit(1).alias(COPIES)), key)
+
+
+def duplicates_of_counted(counted: DataFrame, key: str = "sale_id") -> DataFrame:
+    """The same profile from rows that ``count_copies`` returned."""
+    return _duplicates(counted, counted, key)
+
+
+def _duplicates(counted: DataFrame, keyed: DataFrame, key: str) -> DataFrame:
+    distinct = counted.agg(F.sum(COPIES).alias("total_rows"), F.count(F.lit(1)).alias("distinct_rows"))
+    keys = (keyed.groupBy(key).agg(F.sum(COPIES).alias("_rows"))
             .agg(F.count_if(F.col("_rows") > 1).alias("repeated_sale_ids")))
     return (distinct.crossJoin(F.broadcast(keys))
             .select(F.coalesce("total_rows", F.lit(0)).cast("long").alias("total_rows"),

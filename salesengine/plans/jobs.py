@@ -203,7 +203,9 @@ def validate_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before and after counts of the cleaning."""
     raw = sales(spark, data_dir)
-    return cleaning.cleaning_audit(raw, materialize(cleaning.clean_sales(raw), "clean_sales"))
+    counted = cleaning.distinct_rows(raw)
+    clean = cleaning.clean_distinct(counted.drop(profiling.COPIES))
+    return cleaning.cleaning_audit(raw, materialize(clean, "clean_sales"), counted)
 
 
 def assign_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
