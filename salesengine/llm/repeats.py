@@ -13,13 +13,14 @@ The strings of a unit have some bytes in common, its core, and equal strings lie
 with equal cores. So a unit whose core occurs once repeats nothing, and of equal units
 only the first can hold a string that is not a repeat.
 
-Cores, units and strings are compared by 64-bit hashes.
+Units and strings count as equal if two hashes are: one of 64 bits, and one modulo a prime. Cores
+are compared by the first alone, as a false match there costs only a needless comparison.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -40,6 +41,9 @@ _STRETCH = 1 << _PLACE_BITS
 # prefix sums, shifted back to position 0.
 _BASE = 0xD6E8FEB86659FD93
 _BACK = pow(_BASE, -1, 1 << 64)
+# Modulus and base of the second hash. Products of two such numbers fit 64 bits.
+_PRIME = (1 << 31) - 1
+_PRIME_BASE = 48_271
 # Strings in a block.
 _BLOCK = 8
 
@@ -54,6 +58,17 @@ def _powers() -> tuple[np.ndarray, np.ndarray]:
     return powers(_BASE), powers(_BACK)
 
 
+@lru_cache(maxsize=1)
+def _prime_powers() -> tuple[np.ndarray, np.ndarray]:
+    def powers(base: int) -> np.ndarray:
+        found = np.ones(1, dtype=np.uint64)
+        while len(found) <= _STRETCH:
+            found = np.concatenate([found, found * np.uint64(pow(base, len(found), _PRIME)) % np.uint64(_PRIME)])
+        return found
+
+    return powers(_PRIME_BASE), powers(pow(_PRIME_BASE, -1, _PRIME))
+
+
 def _mixed(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     x = (x ^ (x >> np.uint64(29))) * np.uint64(0xFF51AFD7ED558CCD)
@@ -64,10 +79,22 @@ class Hasher:
     """Hashes of any substrings of up to a million bytes."""
 
     def __init__(self, data: np.ndarray):
+        self.data = data
         up, self.back = _powers()
         self.sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)], out=self.sums[1:])
 
+    @cached_property
+    def prime_sums(self) -> np.ndarray:
+        sums = np.zeros(len(self.data) + 1, dtype=np.uint64)
+        np.cumsum((self.data.astype(np.uint64) + np.uint64(1)) * _prime_powers()[0][:len(self.data)], out=sums[1:])
+        return sums
+
+    def second(self, start: np.ndarray, size: np.ndarray | int) -> np.ndarray:
+        """The second hash of the ``size`` bytes from each start."""
+        prime = np.uint64(_PRIME)
+        return (self.prime_sums[start + size] - self.prime_sums[start]) % prime * _prime_powers()[1][start] % prime
+
     def every(self, size: int) -> np.ndarray:
         """Hash of the ``size`` bytes from each position that has as many."""
         sums = self.sums[size:] - self.sums[:-size]
@@ -110,9 +137,8 @@ class Units(NamedTuple):
         return self.key ^ self.id.view(np.uint64) ^ (self.start.view(np.uint64) << np.uint64(7))
 
 
-def runs(doc: int, offset: int, data: np.ndarray, length: int, piece: int) -> Units:
-    """The strings of ``data`` in runs with a common anchor."""
-    hasher = Hasher(data)
+def runs(doc: int, offset: int, hasher: Hasher, length: int, piece: int) -> Units:
+    """The strings of the hashed bytes in runs with a common anchor."""
     pieces = hasher.every(piece)
     low = np.uint64(_STRETCH - 1)
     # Minimum over all pieces of a string, by windows of doubling width; ties go left.
@@ -129,13 +155,13 @@ def runs(doc: int, offset: int, data: np.ndarray, length: int, piece: int) -> Un
                  place, at[place])
 
 
-def document_runs(batch: pa.RecordBatch, length: int, piece: int) -> Iterator[tuple[np.ndarray, Units]]:
-    """Bytes and runs of each text, in stretches that together hold each of its strings once."""
+def document_runs(batch: pa.RecordBatch, length: int, piece: int) -> Iterator[tuple[Hasher, Units]]:
+    """Hashes and runs of each text, in stretches that together hold each of its strings once."""
     for doc, text in zip(batch["id"], batch["text"]):
         data = np.frombuffer(text.as_py(), np.uint8)
         for offset in range(0, len(data) - length + 1, _STRETCH - length + 1):
-            stretch = data[offset:offset + _STRETCH]
-            yield stretch, runs(doc.as_py(), offset, stretch, length, piece)
+            hasher = Hasher(data[offset:offset + _STRETCH])
+            yield hasher, runs(doc.as_py(), offset, hasher, length, piece)
 
 
 def blocks(batch: pa.RecordBatch, length: int, block: int) -> Iterator[tuple[Hasher, Units]]:
@@ -174,20 +200,21 @@ def _table(rows: list[tuple[np.ndarray, ...]], names: list[str]) -> pa.RecordBat
 
 
 def mark_later(places: DataFrame) -> DataFrame:
-    """``places`` with ``later``: whether the same ``key`` has an earlier place.
+    """``places`` with ``later``: whether the same ``key`` and ``second`` have an earlier place.
 
     A key that holds over a thousandth of all rows is looked up without moving them. There
     are fewer than a thousand such keys, so they can be sent to every task.
     """
-    firsts = places.groupBy("key").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n"))
+    keys = ["key", "second"]
+    firsts = places.groupBy(*keys).agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n"))
     common = F.col("n") > places.count() / 1000
     hot = F.broadcast(firsts.where(common))
-    others = places.join(hot.select("key"), "key", "left_anti").join(firsts.where(~common), "key")
-    return (places.join(hot, "key").unionByName(others)
+    others = places.join(hot.select(*keys), keys, "left_anti").join(firsts.where(~common), keys)
+    return (places.join(hot, keys).unionByName(others)
                   .withColumn("later", F.struct("id", "start") > F.col("first")).drop("first", "n"))
 
 
-def compare_units(rows: DataFrame, cut: Callable[[pa.RecordBatch], Iterator[tuple[object, Units]]],
+def compare_units(rows: DataFrame, cut: Callable[[pa.RecordBatch], Iterator[tuple[Hasher, Units]]],
                   filter_bits: int) -> Comparison:
     """Compares the units into which ``cut`` divides ``rows``.
 
@@ -211,14 +238,14 @@ def compare_units(rows: DataFrame, cut: Callable[[pa.RecordBatch], Iterator[tupl
         repeated, differ = shared.value
         for batch in batches:
             found = []
-            for _, u in cut(batch):
+            for hasher, u in cut(batch):
                 hit = _hits(repeated, u.core)
-                found.append((u.key[hit], u.id[hit], u.start[hit], u.size[hit], _hits(differ, u.core[hit])))
+                found.append((u.key[hit], hasher.second(u.place[hit], u.size[hit]), u.id[hit], u.start[hit], u.size[hit], _hits(differ, u.core[hit])))
             if found:
-                yield _table(found, ["key", "id", "start", "size", "differ"])
+                yield _table(found, ["key", "second", "id", "start", "size", "differ"])
 
     places = materialize(rows.mapInArrow(
-        candidates, "key bigint, id bigint, start bigint, size bigint, differ boolean"), "places")
+        candidates, "key bigint, second bigint, id bigint, start bigint, size bigint, differ boolean"), "places")
     mark = F.col("key").bitwiseXOR(F.col("id")).bitwiseXOR(F.shiftleft("start", 7))
     compared = materialize(mark_later(places).where("later OR differ").select(
         "id", "start", "size", F.when(~F.col("later"), mark).alias("mark")), "compared")
@@ -247,7 +274,7 @@ def repeated_bytes(docs: DataFrame, length: int = 100, piece: int = 24, id_col:
         F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text")).where(
         F.octet_length("text") >= length)
 
-    def cut_text(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, Units]]:
+    def cut_text(batch: pa.RecordBatch) -> Iterator[tuple[Hasher, Units]]:
         return document_runs(batch, length, piece)
 
     def cut_run(batch: pa.RecordBatch) -> Iterator[tuple[Hasher, Units]]:
@@ -260,11 +287,11 @@ def repeated_bytes(docs: DataFrame, length: int = 100, piece: int = 24, id_col:
     def differing_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, texts = [], []
-            for data, u in cut_text(batch):
+            for hasher, u in cut_text(batch):
                 wanted = run_differs(u)
                 place, size = u.place[wanted], u.size[wanted]
                 found.append((u.id[wanted], u.start[wanted], u.anchor[wanted] - place))
-                texts += [data[a:b].tobytes() for a, b in zip(place.tolist(), (place + size).tolist())]
+                texts += [hasher.data[a:b].tobytes() for a, b in zip(place.tolist(), (place + size).tolist())]
             if texts:
                 yield _table(found, ["id", "start", "anchor"]).append_column("text", pa.array(texts, pa.binary()))
 
@@ -280,10 +307,11 @@ def repeated_bytes(docs: DataFrame, length: int = 100, piece: int = 24, id_col:
                 wanted = block_differs(u)
                 n = u.size[wanted] - length + 1
                 inside = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-                yield _table([(hasher.at(np.repeat(u.place[wanted], n) + inside, length), np.repeat(u.id[wanted], n),
-                               np.repeat(u.start[wanted], n) + inside)], ["key", "id", "start"])
+                place = np.repeat(u.place[wanted], n) + inside
+                yield _table([(hasher.at(place, length), hasher.second(place, length), np.repeat(u.id[wanted], n),
+                               np.repeat(u.start[wanted], n) + inside)], ["key", "second", "id", "start"])
 
-    singles = materialize(cut_runs.mapInArrow(strings, "key bigint, id bigint, start bigint"), "strings")
+    singles = materialize(cut_runs.mapInArrow(strings, "key bigint, second bigint, id bigint, start bigint"), "strings")
     whole_blocks.release()
     repeats = whole_runs.repeats.unionByName(whole_blocks.repeats).unionByName(
         mark_later(singles).where("later").select("id", "start", F.lit(length).cast("long").alias("size")))

@@ -6,12 +6,13 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from salesengine.llm.components import connected_components
 from salesengine.llm.exact_dedup import duplicate_groups
-from salesengine.llm.repeats import mark_later, repeated_bytes, without_repeats
+from salesengine.llm.repeats import Hasher, mark_later, repeated_bytes, without_repeats
 from salesengine.llm.simhash import fingerprint, near_duplicates, near_links
 from tests.llm.builders import ODD, documents, words
 
@@ -103,9 +104,19 @@ def test_repeats_equal_brute_force(spark):
     assert got[2].n_spans == 1
 
 
+def test_strings_that_only_look_alike_stay(spark):
+    # The Thue-Morse sequence and its opposite have equal hashes modulo powers of two, whatever the base.
+    bits = [bin(i).count("1") % 2 for i in range(1024)]
+    one, other = ("".join(pair[b] for b in bits) for pair in ("ab", "ba"))
+    hashes = [Hasher(np.frombuffer(t.encode(), np.uint8)).every(1024)[0] for t in (one, other)]
+    assert hashes[0] == hashes[1]
+    got = {r.doc_id: r.n_removed for r in without_repeats(documents(spark, [(1, one), (2, other), (3, one)]), 1024).collect()}
+    assert got == {1: 0, 2: 0, 3: 1024}
+
+
 def test_later_places_of_common_and_rare_keys(spark):
     # Key 0 has a third of all rows; the others have two each.
-    places = spark.range(6000).selectExpr("IF(id % 3 = 0, 0, 1 + id DIV 3) AS key", "id", "id % 7 AS start")
+    places = spark.range(6000).selectExpr("IF(id % 3 = 0, 0, 1 + id DIV 3) AS key", "0 AS second", "id", "id % 7 AS start")
     got = {r.id: r.later for r in mark_later(places).collect()}
     assert got == {i: i > 0 if i % 3 == 0 else i % 3 == 2 for i in range(6000)}
 
