@@ -15,6 +15,10 @@ only the first can hold a string that is not a repeat.
 
 Units and strings count as equal if two hashes are: one of 64 bits, and one modulo a prime. Cores
 are compared by the first alone, as a false match there costs only a needless comparison.
+
+Filters of a fixed size tell the tasks which units to compare and to cut. A corpus with too
+many repeats would fill them, and a full filter lets every unit through. Its units are
+joined with the repeated cores instead, and its texts with the units to cut.
 """
 
 from __future__ import annotations
@@ -110,8 +114,10 @@ class Comparison(NamedTuple):
     """What comparing units gave: places with an earlier equal, and which units to cut further."""
 
     repeats: DataFrame
-    # Decides in tasks. It reads the filters, so they stay until the cut units are stored.
-    further: Callable[[Units], np.ndarray]
+    # The compared rows that can hold a unit to cut.
+    rows: DataFrame
+    # Finds those units for a batch of the rows. It may read the filters, so they stay until the cut units are stored.
+    further: Callable[[pa.RecordBatch], Callable[[Units], np.ndarray]]
     filters: list[Broadcast]
 
     def release(self) -> None:
@@ -126,6 +132,8 @@ class Units(NamedTuple):
     core: np.ndarray
     key: np.ndarray
     id: np.ndarray
+    # Where the row that holds the unit starts in its document, and where the unit does.
+    row: np.ndarray
     start: np.ndarray
     size: np.ndarray
     # The unit's place in the bytes at hand, and that of its anchor.
@@ -151,8 +159,8 @@ def runs(doc: int, offset: int, hasher: Hasher, length: int, piece: int) -> Unit
     at = (least & low).view(np.int64)
     place = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
     size = np.diff(np.append(place, len(at))) + length - 1
-    return Units(pieces[at[place]], hasher.at(place, size), np.full(len(place), doc), place + offset, size,
-                 place, at[place])
+    return Units(pieces[at[place]], hasher.at(place, size), np.full(len(place), doc),
+                 np.zeros(len(place), np.int64), place + offset, size, place, at[place])
 
 
 def document_runs(batch: pa.RecordBatch, length: int, piece: int) -> Iterator[tuple[Hasher, Units]]:
@@ -182,9 +190,9 @@ def blocks(batch: pa.RecordBatch, length: int, block: int) -> Iterator[tuple[Has
         text, inside, number = text[lead], inside[lead], number[lead]
         begin = (ends - sizes)[text]
         anchor = begin + part["anchor"].to_numpy()[text]
+        row = part["start"].to_numpy()[text]
         yield hasher, Units(hasher.at(anchor - number * block, length - block + 1), hasher.at(begin + inside, size),
-                            part["id"].to_numpy()[text], part["start"].to_numpy()[text] + inside, size,
-                            begin + inside, anchor)
+                            part["id"].to_numpy()[text], row, row + inside, size, begin + inside, anchor)
 
 
 def _hits(key_filter: bytes, keys: np.ndarray) -> np.ndarray:
@@ -216,21 +224,36 @@ def mark_later(places: DataFrame) -> DataFrame:
 
 def compare_units(rows: DataFrame, cut: Callable[[pa.RecordBatch], Iterator[tuple[Hasher, Units]]],
                   filter_bits: int) -> Comparison:
-    """Compares the units into which ``cut`` divides ``rows``.
+    """Compares the units into which ``cut`` divides ``rows`` (``id``, ``start``, ``text`` and what ``cut`` reads).
 
     Places are given as ``id``, ``start`` and ``size``. What the tasks have to know of other
-    rows are filters of ``filter_bits`` bits; a false hit costs a needless comparison.
+    rows are filters of ``filter_bits`` bits; a false hit costs a needless comparison. Joins
+    replace them where over an eighth of the bits would be set.
     """
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if found := [(u.core, u.key) for _, u in cut(batch)]:
                 yield _table(found, ["core", "key"])
 
-    context = rows.sparkSession.sparkContext
     cores = materialize(
         rows.mapInArrow(contents, "core bigint, key bigint").groupBy("core")
             .agg(F.count("*").alias("n"), F.min("key").alias("low"), F.max("key").alias("high"))
-            .where("n > 1").select("core", (F.col("low") != F.col("high")).alias("differ")), "cores")
+            .where("n > 1").select("core", "n", (F.col("low") != F.col("high")).alias("differ")), "cores")
+    repeated, differing = cores.agg(F.count("*"), F.coalesce(F.sum(F.when(F.col("differ"), F.col("n"))), F.lit(0))).first()
+    compare = _compare_by_joins if max(repeated, differing) > filter_bits // 8 else _compare_by_filters
+    return compare(rows, cut, cores, filter_bits)
+
+
+def _compared(places: DataFrame) -> DataFrame:
+    """Places that repeat an earlier one, and, with their ``mark``, the first ones whose strings may."""
+    mark = F.col("key").bitwiseXOR(F.col("id")).bitwiseXOR(F.shiftleft("start", 7))
+    return materialize(mark_later(places).where("later OR differ")
+                       .withColumn("mark", F.when(~F.col("later"), mark)).drop("key", "second", "differ", "later"),
+                       "compared")
+
+
+def _compare_by_filters(rows: DataFrame, cut: Callable, cores: DataFrame, filter_bits: int) -> Comparison:
+    context = rows.sparkSession.sparkContext
     shared = context.broadcast((build_filter(cores, "core", filter_bits),
                                 build_filter(cores.where("differ"), "core", filter_bits)))
 
@@ -240,21 +263,47 @@ def compare_units(rows: DataFrame, cut: Callable[[pa.RecordBatch], Iterator[tupl
             found = []
             for hasher, u in cut(batch):
                 hit = _hits(repeated, u.core)
-                found.append((u.key[hit], hasher.second(u.place[hit], u.size[hit]), u.id[hit], u.start[hit], u.size[hit], _hits(differ, u.core[hit])))
+                found.append((u.key[hit], hasher.second(u.place[hit], u.size[hit]), u.id[hit], u.start[hit],
+                              u.size[hit], _hits(differ, u.core[hit])))
             if found:
                 yield _table(found, ["key", "second", "id", "start", "size", "differ"])
 
-    places = materialize(rows.mapInArrow(
-        candidates, "key bigint, second bigint, id bigint, start bigint, size bigint, differ boolean"), "places")
-    mark = F.col("key").bitwiseXOR(F.col("id")).bitwiseXOR(F.shiftleft("start", 7))
-    compared = materialize(mark_later(places).where("later OR differ").select(
-        "id", "start", "size", F.when(~F.col("later"), mark).alias("mark")), "compared")
+    compared = _compared(materialize(rows.mapInArrow(
+        candidates, "key bigint, second bigint, id bigint, start bigint, size bigint, differ boolean"), "places"))
     undecided = context.broadcast(build_filter(compared, "mark", filter_bits))
 
-    def further(u: Units) -> np.ndarray:
-        return _hits(shared.value[1], u.core) & _hits(undecided.value, u.mark())
+    def further(batch: pa.RecordBatch) -> Callable[[Units], np.ndarray]:
+        return lambda u: _hits(shared.value[1], u.core) & _hits(undecided.value, u.mark())
+
+    return Comparison(compared.where("mark IS NULL").select("id", "start", "size"), rows, further, [shared, undecided])
+
+
+def _compare_by_joins(rows: DataFrame, cut: Callable, cores: DataFrame, filter_bits: int) -> Comparison:
+    names = ["core", "key", "second", "id", "row", "start", "size"]
+
+    def units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if found := [(u.core, u.key, hasher.second(u.place, u.size), u.id, u.row, u.start, u.size)
+                         for hasher, u in cut(batch)]:
+                yield _table(found, names)
+
+    places = rows.mapInArrow(units, ", ".join(f"{name} bigint" for name in names))
+    compared = _compared(materialize(places.join(cores.select("core", "differ"), "core").drop("core"), "places"))
+    # A row's marks are fewer than its bytes.
+    marks = (compared.where("mark IS NOT NULL").groupBy("id", F.col("row").alias("start"))
+                     .agg(F.collect_list("mark").alias("marks")))
+
+    def further(batch: pa.RecordBatch) -> Callable[[Units], np.ndarray]:
+        wanted = np.sort(batch["marks"].flatten().to_numpy().view(np.uint64))
+
+        def find(u: Units) -> np.ndarray:
+            mark = u.mark()
+            return wanted[np.minimum(np.searchsorted(wanted, mark), len(wanted) - 1)] == mark
+
+        return find
 
-    return Comparison(compared.where("mark IS NULL").select("id", "start", "size"), further, [shared, undecided])
+    return Comparison(compared.where("mark IS NULL").select("id", "start", "size"),
+                      rows.join(marks, ["id", "start"]), further, [])
 
 
 def repeated_bytes(docs: DataFrame, length: int = 100, piece: int = 24, id_col: str = "doc_id",
@@ -271,8 +320,8 @@ def repeated_bytes(docs: DataFrame, length: int = 100, piece: int = 24, id_col:
     """
     limit_batches()
     rows = docs.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text")).where(
-        F.octet_length("text") >= length)
+        F.col(id_col).cast("long").alias("id"), F.lit(0).cast("long").alias("start"),
+        F.col(text_col).cast("binary").alias("text")).where(F.octet_length("text") >= length)
 
     def cut_text(batch: pa.RecordBatch) -> Iterator[tuple[Hasher, Units]]:
         return document_runs(batch, length, piece)
@@ -286,16 +335,16 @@ def repeated_bytes(docs: DataFrame, length: int = 100, piece: int = 24, id_col:
 
     def differing_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, texts = [], []
+            found, texts, differs = [], [], run_differs(batch)
             for hasher, u in cut_text(batch):
-                wanted = run_differs(u)
+                wanted = differs(u)
                 place, size = u.place[wanted], u.size[wanted]
                 found.append((u.id[wanted], u.start[wanted], u.anchor[wanted] - place))
                 texts += [hasher.data[a:b].tobytes() for a, b in zip(place.tolist(), (place + size).tolist())]
             if texts:
                 yield _table(found, ["id", "start", "anchor"]).append_column("text", pa.array(texts, pa.binary()))
 
-    cut_runs = materialize(rows.mapInArrow(
+    cut_runs = materialize(whole_runs.rows.mapInArrow(
         differing_runs, "id bigint, start bigint, anchor bigint, text binary"), "runs")
     whole_runs.release()
     whole_blocks = compare_units(cut_runs, cut_run, filter_bits)
@@ -303,15 +352,17 @@ def repeated_bytes(docs: DataFrame, length: int = 100, piece: int = 24, id_col:
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            differs = block_differs(batch)
             for hasher, u in cut_run(batch):
-                wanted = block_differs(u)
+                wanted = differs(u)
                 n = u.size[wanted] - length + 1
                 inside = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
                 place = np.repeat(u.place[wanted], n) + inside
                 yield _table([(hasher.at(place, length), hasher.second(place, length), np.repeat(u.id[wanted], n),
                                np.repeat(u.start[wanted], n) + inside)], ["key", "second", "id", "start"])
 
-    singles = materialize(cut_runs.mapInArrow(strings, "key bigint, second bigint, id bigint, start bigint"), "strings")
+    singles = materialize(whole_blocks.rows.mapInArrow(
+        strings, "key bigint, second bigint, id bigint, start bigint"), "strings")
     whole_blocks.release()
     repeats = whole_runs.repeats.unionByName(whole_blocks.repeats).unionByName(
         mark_later(singles).where("later").select("id", "start", F.lit(length).cast("long").alias("size")))

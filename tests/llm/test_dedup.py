@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from salesengine.llm import repeats
 from salesengine.llm.components import connected_components
 from salesengine.llm.exact_dedup import duplicate_groups
 from salesengine.llm.repeats import Hasher, mark_later, repeated_bytes, without_repeats
@@ -88,7 +89,7 @@ def brute_force(rows: list[tuple[int, bytes]], length: int) -> dict[int, bytes]:
     return out
 
 
-def test_repeats_equal_brute_force(spark):
+def repeating_texts() -> list[str]:
     pick = random.Random(3)
     passages = [words(s, 30) for s in range(6)]
     texts = ["", "ab" * 300, "x" * 500, "ñ" * 150, words(1, 4000)]
@@ -96,7 +97,11 @@ def test_repeats_equal_brute_force(spark):
         parts = [words(100 + n, pick.randint(0, 40)) for _ in range(2)]
         cut = pick.choice(passages)
         texts.append(parts[0] + cut[pick.randint(0, 40):len(cut) - pick.randint(0, 40)] + pick.choice(parts))
-    rows = [*enumerate(texts)]
+    return texts
+
+
+def test_repeats_equal_brute_force(spark):
+    rows = [*enumerate(repeating_texts())]
     got = {r.doc_id: r for r in without_repeats(documents(spark, [*rows, (900, None)])).collect()}
     want = brute_force([(i, t.encode()) for i, t in rows], 100)
     assert {i: bytes(r.kept) for i, r in got.items()} == {**want, 900: b""}
@@ -104,6 +109,26 @@ def test_repeats_equal_brute_force(spark):
     assert got[2].n_spans == 1
 
 
+def test_full_filters_neither_change_repeats_nor_compare_every_string(spark, monkeypatch):
+    rows = [*enumerate(repeating_texts()), *((100 + n, words(200 + n % 900, 60)) for n in range(1000))]
+    sizes, stored = {}, repeats.materialize
+
+    def counted(df, name):
+        out = stored(df, name)
+        sizes.setdefault(name, []).append(out.count())
+        return out
+
+    def marked(filter_bits: int) -> dict[int, set[int]]:
+        found = repeated_bytes(documents(spark, rows), filter_bits=filter_bits).collect()
+        return {r.doc_id: {i for a, n in zip(r.starts, r.sizes) for i in range(a, a + n)} for r in found}
+
+    by_filters = marked(1 << 27)
+    monkeypatch.setattr(repeats, "materialize", counted)
+    monkeypatch.setattr(repeats, "_compare_by_filters", None)
+    assert marked(32) == by_filters
+    assert sizes["strings"][0] < sum(len(text) for _, text in rows) / 20
+
+
 def test_strings_that_only_look_alike_stay(spark):
     # The Thue-Morse sequence and its opposite have equal hashes modulo powers of two, whatever the base.
     bits = [bin(i).count("1") % 2 for i in range(1024)]
