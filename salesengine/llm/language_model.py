@@ -33,6 +33,8 @@ DEPTH = 5
 # Stands for the end of a text among its words, which hold no white space.
 END = b" "
 _CHUNK_BYTES = 1 << 21
+# A context of two bytes with more entries than this is weighted in parts, whatever its share.
+_CONTEXT_ENTRIES = 1 << 20
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -130,9 +132,9 @@ def corpus_counts(docs: DataFrame) -> DataFrame:
 
 
 class Subtree:
-    """The context tree below one context of two bytes, for all eight decisions of a byte."""
+    """The context tree below one context of ``top`` bytes, for all eight decisions of a byte."""
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray):
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, top: int):
         byte = keys & 255
         place = np.arange(8)[:, None]
         self.bit = (byte >> (7 - place)) & 1
@@ -140,7 +142,7 @@ class Subtree:
         weights = np.broadcast_to(counts, node.shape).ravel().astype(np.float64)
         self.levels = []
         below = None
-        for depth in range(DEPTH, 1, -1):
+        for depth in range(DEPTH, top - 1, -1):
             context = (keys >> 8) & ((1 << (8 * depth)) - 1)
             ids, member = np.unique((context << 8 | node).ravel(), return_inverse=True)
             ones = np.bincount(member, weights * self.bit.ravel(), len(ids))
@@ -161,7 +163,7 @@ class Subtree:
         self.ids, self.mixed = ids, mixed
 
     def predictions(self) -> np.ndarray:
-        """Probability of each byte's own bits, by contexts of two bytes and more."""
+        """Probability of each byte's own bits, by the contexts of this tree."""
         chance = None
         for member, zeros, ones, leaf in self.levels:
             own = np.where(self.bit.ravel() == 1, ones[member], zeros[member]) + 0.5
@@ -170,42 +172,68 @@ class Subtree:
         return chance.reshape(self.bit.shape)
 
 
-def byte_model(counts: DataFrame) -> DataFrame:
+class Layer:
+    """Nodes of contexts of one length, by context and decision, weighted against the sums of those below."""
+
+    def __init__(self, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray):
+        own = log_estimate(zeros, ones)
+        self.zeros, self.ones = zeros, ones
+        self.mixed = np.logaddexp(own, below) - np.log(2)
+        self.leaf = np.exp(own - np.log(2) - self.mixed)
+
+    def blend(self, chance: np.ndarray, context: np.ndarray | int, node: np.ndarray, bit: np.ndarray) -> np.ndarray:
+        """``chance`` of each bit by longer contexts, mixed with that by these."""
+        zeros, ones, leaf = (a[context, node] for a in (self.zeros, self.ones, self.leaf))
+        return leaf * (np.where(bit == 1, ones, zeros) + 0.5) / (zeros + ones + 1) + (1 - leaf) * chance
+
+
+def byte_model(counts: DataFrame, share: float = 0.01) -> DataFrame:
     """The log10 probability of every byte in its context: ``key``, ``n`` and ``log_p``.
 
-    The tree is cut below contexts of two bytes, whose subtrees are weighted in parallel.
-    Only the nodes above, 65,280 at most, pass through the driver.
+    The tree is cut below contexts of two bytes, whose subtrees are weighted in parallel. A
+    context with over ``share`` of all entries, or over a million, is cut below three bytes.
+    Only the nodes above the cuts pass through the driver: 65,280, and 255 for each such context.
     """
-    grouped = counts.groupBy(F.shiftright("key", 8).bitwiseAND(0xFFFF).alias("context"))
+    context = F.shiftright("key", 8).bitwiseAND(0xFFFF)
+    sizes = np.array(counts.groupBy(context).count().collect(), dtype=np.int64).reshape(-1, 2)
+    large = np.sort(sizes[sizes[:, 1] > min(share * sizes[:, 1].sum(), _CONTEXT_ENTRIES), 0])
+    # Three bytes are told from two by a bit above them.
+    part = F.when(context.isin(large.tolist()), F.shiftright("key", 8).bitwiseAND(0xFFFFFF) + (1 << 24))
+    grouped = counts.groupBy(F.coalesce(part, context).alias("context"))
+
+    def subtree(table: pa.Table) -> tuple[Subtree, int | None]:
+        """The tree below a group's context, and the place in ``large`` of its two bytes."""
+        keys = table["key"].to_numpy()
+        place = np.flatnonzero(large == (keys[0] >> 8 & 0xFFFF))
+        return Subtree(keys, table["n"].to_numpy(), 2 + len(place)), place[0] if len(place) else None
 
     def summary(table: pa.Table) -> pa.Table:
-        tree = Subtree(table["key"].to_numpy(), table["n"].to_numpy())
+        tree, place = subtree(table)
         _, zeros, ones, _ = tree.levels[-1]
-        node = (tree.ids >> 8 & 255) << 8 | tree.ids & 255
-        return pa.table({"node": node, "zeros": zeros, "ones": ones, "mixed": tree.mixed})
+        # The node above: of the last byte, or, after those 256, of a large context.
+        above = tree.ids >> 8 & 255 if place is None else 256 + place
+        return pa.table({"node": above << 8 | tree.ids & 255, "zeros": zeros, "ones": ones, "mixed": tree.mixed})
 
     nodes = (grouped.applyInArrow(summary, "node bigint, zeros double, ones double, mixed double")
                     .groupBy("node").agg(F.sum("zeros"), F.sum("ones"), F.sum("mixed")).collect())
-    near = np.zeros((3, 256, 256))
+    sums = np.zeros((3, 256 + len(large), 256))
     for node, *values in nodes:
-        near[:, node >> 8, node & 255] = values
-    own = log_estimate(near[0], near[1])
-    mixed = np.logaddexp(own, near[2]) - np.log(2)
-    near_leaf = np.exp(own - np.log(2) - mixed)
-    root = near[:2].sum(axis=1)
-    root_own = log_estimate(root[0], root[1])
-    root_leaf = np.exp(root_own - np.logaddexp(root_own, mixed.sum(axis=0)))
+        sums[:, node >> 8, node & 255] = values
+    pairs = Layer(*sums[:, 256:])
+    np.add.at(sums, (slice(None), large & 255), np.stack([pairs.zeros, pairs.ones, pairs.mixed]))
+    last = Layer(*sums[:, :256])
+    root = Layer(*(a.sum(axis=0, keepdims=True) for a in (last.zeros, last.ones, last.mixed)))
 
     def probabilities(table: pa.Table) -> pa.Table:
         keys = table["key"].to_numpy()
-        tree = Subtree(keys, table["n"].to_numpy())
-        place = np.arange(8)[:, None]
-        node, last = (1 << place) | ((keys & 255) >> (8 - place)), np.broadcast_to(keys >> 8 & 255, (8, len(keys)))
+        tree, place = subtree(table)
+        bits = np.arange(8)[:, None]
+        node = (1 << bits) | ((keys & 255) >> (8 - bits))
         chance = tree.predictions()
-        for leaf, zeros, ones in ((near_leaf[last, node], near[0][last, node], near[1][last, node]),
-                                  (root_leaf[node], root[0][node], root[1][node])):
-            own = (np.where(tree.bit == 1, ones, zeros) + 0.5) / (zeros + ones + 1)
-            chance = leaf * own + (1 - leaf) * chance
+        if place is not None:
+            chance = pairs.blend(chance, place, node, tree.bit)
+        chance = last.blend(chance, keys >> 8 & 255, node, tree.bit)
+        chance = root.blend(chance, 0, node, tree.bit)
         return pa.table({"key": keys, "n": table["n"], "log_p": np.log10(chance).sum(axis=0)})
 
     return grouped.applyInArrow(probabilities, "key bigint, n bigint, log_p double")
@@ -247,13 +275,14 @@ class FrequentKeys:
 
 
 def text_scores(docs: DataFrame, training: str, id_col: str = "doc_id", text_col: str = "text",
-                frequent_keys: int = 1 << 20, frequent_words: int = 1 << 18) -> DataFrame:
+                frequent_keys: int = 1 << 20, frequent_words: int = 1 << 18, context_share: float = 0.01) -> DataFrame:
     """Both models' log10 probability of every text, learned from the rows where ``training`` holds.
 
     Returns the id, ``training``, ``n_bytes``, ``n_tokens`` (words and one end), ``n_known``
     (those that occur in training), ``train_tokens``, ``base_score`` (word unigrams with 0.1
     added to each count) and ``score`` (context-tree weighting).
 
+    The contexts of two bytes that hold over ``context_share`` of the tree are weighted in parts.
     Null counts as empty; an empty text is only an end. Repeated rows are scored each.
     Rows where ``training`` is null are not learned from. Without training rows every bit has probability one half.
     """
@@ -262,7 +291,8 @@ def text_scores(docs: DataFrame, training: str, id_col: str = "doc_id", text_col
                        F.coalesce(text_col, F.lit("")).cast("binary").alias("text"))
     counts = materialize(corpus_counts(rows), "corpus-counts")
     words = counts.where("word IS NOT NULL").select("word", "n")
-    model = materialize(byte_model(counts.where("key IS NOT NULL").select("key", "n")), "byte-model")
+    model = materialize(byte_model(counts.where("key IS NOT NULL").select("key", "n"), context_share),
+                        "byte-model")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     unit = total + 0.1 * (distinct + 1)
 

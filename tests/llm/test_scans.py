@@ -170,11 +170,12 @@ def decisions(text: bytes):
             yield data[i - DEPTH:i], (1 << place) | (data[i] >> (8 - place)), (data[i] >> (7 - place)) & 1
 
 
-@pytest.mark.parametrize("frequent", [3, 100_000])
-def test_scores_equal_a_plain_context_tree(spark, frequent):
+@pytest.mark.parametrize(("frequent", "share"), [(3, 1), (100_000, 0.05), (100_000, 0)])
+def test_scores_equal_a_plain_context_tree(spark, frequent, share):
     rows = [(1, "abra cadabra"), (2, "Abra"), (3, None), (4, "abba ñ"), (5, "cadab x"), (5, "cadab x"), (6, "")]
     frame = documents(spark, rows)
-    got = text_scores(frame, "doc_id < 5", frequent_keys=frequent, frequent_words=frequent).collect()
+    got = text_scores(frame, "doc_id < 5", frequent_keys=frequent, frequent_words=frequent,
+                      context_share=share).collect()
     training = [(t or "").encode() for i, t in rows if i < 5]
     count = Counter(w for t in training for w in [*t.lower().split(), b" "])
     total, unit = sum(count.values()), sum(count.values()) + 0.1 * (len(count) + 1)
