@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesengine.llm import bpe, decontaminate, exact_dedup, quality, simhash
-from salesengine.session import materialize, run_dir
+from salesengine.session import materialize
 from salesengine.sources.tables import read_table
 
 
@@ -88,11 +88,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder; each result is stored before the next."""
-    folder = run_dir(spark, "corpus")
+    """Apply all stages to the documents of a data folder.
+
+    Each result is stored before the next stage reads it. The stored tables, the last one
+    included, are removed when the session's process ends.
+    """
     docs = read_table(spark, data_dir, "documents")
-    for number, (_, stage) in enumerate(STAGES):
-        path = f"{folder}/{number}"
-        stage(spark, docs, data_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+    for _, stage in STAGES:
+        docs = materialize(stage(spark, docs, data_dir), "corpus")
     return docs
