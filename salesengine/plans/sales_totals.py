@@ -79,14 +79,17 @@ def refresh(spark: SparkSession, sales: DataFrame, store: str, batches_per_step:
     """Take in the batches of ``sales`` that the store lacks, lowest first, and return the totals.
 
     Each step is published before the next one starts. A restart goes on after the last.
+    A step looks for its sales among all stored ones. So it takes in as many batches as the
+    store holds, ``batches_per_step`` at least: then a long backlog reads no more stored sales
+    than it has itself, in few steps.
     """
     store = store.rstrip("/")
     while True:
         steps = [*range(1, versions.latest(spark, store) + 1)]
         known = _stored(spark, store, "batches", "batch_id bigint", steps)
         missing = sales.select("batch_id").distinct().join(known, "batch_id", "left_anti")
-        last = missing.orderBy("batch_id").limit(batches_per_step).agg(F.max("batch_id")).first()[0]
+        most = max(batches_per_step, known.count())
+        first, last = missing.orderBy("batch_id").limit(most).agg(F.min("batch_id"), F.max("batch_id")).first()
         if last is None:
             return totals(spark, store)
-        wanted = missing.where(F.col("batch_id") <= last)
-        take_in(spark, sales.where(F.col("batch_id") <= last).join(wanted, "batch_id", "left_semi"), store)
+        take_in(spark, sales.where(F.col("batch_id").between(first, last)).join(known, "batch_id", "left_anti"), store)

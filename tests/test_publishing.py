@@ -105,6 +105,16 @@ def test_refresh_goes_on_where_it_stopped(spark, tmp_path):
         assert versions.latest(spark, store) == 3 and result.first().transactions == 7
 
 
+def test_steps_of_a_long_backlog_grow_with_the_store(spark, tmp_path):
+    # Made up: every fifth batch brings a sale again, in another region.
+    rows = [(*sale(f"S{i - i % 5 // 4 * 4}", region="NS"[i % 5 // 4]), dt.datetime(2021, 1, 1) + dt.timedelta(days=i), i) for i in range(40)]
+    store = f"{tmp_path}/totals"
+    result = sales_totals.refresh(spark, spark.createDataFrame(rows, RAW_SCHEMA), store, batches_per_step=3)
+    # 3, 3, 6, 12 and the last 16 batches
+    assert versions.latest(spark, store) == 5
+    assert {(r.region, r.drug_name, r.year, r.month): (r.transactions, r.units, r.revenue) for r in result.collect()} == recount(rows)
+
+
 def test_csv_files_are_cleaned_and_broken_lines_set_aside(spark, tmp_path):
     text = ' a, "b"\\\n  ñ;\t'
     good = [sale("S1", rep_name=text), sale("S2", units_sold=12.0, unit_price=3.25)]
