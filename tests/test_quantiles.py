@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from salesengine.operators import quantiles
 from salesengine.operators.quantiles import exact_quantiles
 
 
@@ -54,3 +55,17 @@ def test_one_far_value_and_signs(spark):
         row = exact_quantiles(df, "v", [0.0, 0.25, 0.5, 0.999, 1.0], accuracy=accuracy).first()
         assert [*row][1:] == df.agg(F.percentile("v", [0.0, 0.25, 0.5, 0.999, 1.0])).first()[0]
     assert exact_quantiles(df.where("v > 1e13"), "v", [0.5]).count() == 0
+
+
+def test_quantiles_do_not_sort_all_rows(spark, monkeypatch):
+    plans, store = [], quantiles.materialize
+
+    def kept(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df, name)
+
+    monkeypatch.setattr(quantiles, "materialize", kept)
+    rows = spark.range(101).select(F.when(F.col("id") < 100, F.col("id") % 2).alias("part"), F.col("id").cast("double").alias("value"))
+    got = {r.part: (r.n, r.q0) for r in exact_quantiles(rows, "value", [0.5], by=["part"]).collect()}
+    assert got == {0: (50, 49.0), 1: (50, 50.0), None: (1, 100.0)}
+    assert plans and not any("SortAggregate" in plan for plan in plans)
