@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from salesengine.operators import profiling
@@ -27,6 +28,21 @@ def test_only_copies_are_moved(spark):
     assert moved_rows(counted._jdf.queryExecution().executedPlan()) <= 7
 
 
+@pytest.mark.parametrize("sent", [profiling.SENT_HASHES, 2])
+def test_copies_beyond_the_size_of_a_broadcast_lookup(spark, monkeypatch, sent):
+    monkeypatch.setattr(profiling, "SENT_HASHES", sent)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = [sale(f"S{i}") for i in range(500)]
+        counted = profiling.count_copies(sales_frame(spark, [*rows, *rows[:3], rows[0]]))
+        got = {r.sale_id: r[profiling.COPIES] for r in counted.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert got == {f"S{i}": {0: 3, 1: 2, 2: 2}.get(i, 1) for i in range(500)}
+    assert (moved_rows(counted._jdf.queryExecution().executedPlan()) <= 7) == (sent > 2)
+
+
 def test_different_rows_with_one_hash_stay_apart(spark, monkeypatch):
     monkeypatch.setattr(profiling.F, "xxhash64", lambda *columns: F.lit(1).cast("long"))
     rows = [sale("S1"), sale("S1"), sale("S1", region=None), sale("S1", region=None), sale(None), sale("S2", units_sold=None)]
