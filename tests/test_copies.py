@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from salesengine.operators import profiling
+from salesengine.operators import cleaning, profiling
+from salesengine.session import materialize
 from tests.builders import sale, sales_frame
 
 
@@ -50,3 +51,19 @@ def test_different_rows_with_one_hash_stay_apart(spark, monkeypatch):
     assert tuple(found) == (6, 4, 2, 1)
     counted = profiling.count_copies(sales_frame(spark, rows))
     assert tuple(profiling.duplicates_of_counted(counted).first()) == (6, 4, 2, 1)
+
+
+def test_cleaning_stores_whole_rows_once(spark, monkeypatch):
+    stored = []
+
+    def kept(df, name):
+        stored.append(df.columns)
+        return materialize(df, name)
+
+    monkeypatch.setattr(cleaning, "materialize", kept)
+    rows = [sale(f"S{i}", units_sold=float(i)) for i in range(9)] + [sale("S9", units_sold=None), sale("S10", units_sold=90.4)]
+    clean = cleaning.clean_sales(sales_frame(spark, [*rows, rows[0]]))
+    got = {r.sale_id: (r.units_sold, r.revenue) for r in clean.collect()}
+    # Quartiles 2.5 and 6.5 of the rounded units
+    assert got == {f"S{i}": (float(i), 2.0 * i) for i in range(9)} | {"S9": (4.0, 8.0), "S10": (12.5, 25.0)}
+    assert [len(columns) > 1 for columns in stored] == [True, False]
