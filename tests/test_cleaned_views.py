@@ -11,6 +11,7 @@ from tests.builders import sale, sales_frame
 
 VIEWS = [
     "dashboard_cube",
+    "demand_baseline",
 ]
 
 
