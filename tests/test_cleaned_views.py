@@ -12,6 +12,7 @@ from tests.builders import sale, sales_frame
 VIEWS = [
     "dashboard_cube",
     "demand_baseline",
+    "growth_drivers",
 ]
 
 
