@@ -13,6 +13,7 @@ VIEWS = [
     "dashboard_cube",
     "demand_baseline",
     "growth_drivers",
+    "market_share_trend",
 ]
 
 
