@@ -14,6 +14,7 @@ VIEWS = [
     "demand_baseline",
     "growth_drivers",
     "market_share_trend",
+    "revenue_forecast",
 ]
 
 
