@@ -15,6 +15,7 @@ VIEWS = [
     "growth_drivers",
     "market_share_trend",
     "revenue_forecast",
+    "territory_headcount",
 ]
 
 
