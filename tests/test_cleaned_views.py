@@ -16,6 +16,7 @@ VIEWS = [
     "market_share_trend",
     "revenue_forecast",
     "territory_headcount",
+    "validate_breakdown",
 ]
 
 
