@@ -17,6 +17,7 @@ VIEWS = [
     "revenue_forecast",
     "territory_headcount",
     "validate_breakdown",
+    "validate_clean",
 ]
 
 
